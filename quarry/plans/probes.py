@@ -24,3 +24,25 @@ def throughput_curve_job(spark: SparkSession, data_dir: str, bins: int = 50) ->
     )
     curve = xy_curve(probes, "seconds", "throughput_mbps", bins, log_x=True)
     return curve.withColumnRenamed("mean", "mean_throughput")
+
+
+# --- reference SQL (DuckDB, tables as views by name) ------------------------
+
+SCATTER_GRID_SQL = """
+WITH p AS (SELECT log10(msg_bytes) AS x, throughput_mbps AS y FROM net_probes
+           WHERE msg_bytes >= 1 AND throughput_mbps IS NOT NULL),
+b AS (SELECT MIN(x) AS xlo, MAX(x) AS xhi, MIN(y) AS ylo, MAX(y) AS yhi FROM p)
+SELECT CAST(CASE WHEN xhi = xlo THEN 1 ELSE LEAST(floor(20.0 * (x - xlo) / (xhi - xlo)) + 1, 20) END AS INTEGER) AS x_bin,
+       CAST(CASE WHEN yhi = ylo THEN 1 ELSE LEAST(floor(20.0 * (y - ylo) / (yhi - ylo)) + 1, 20) END AS INTEGER) AS y_bin,
+       CAST(COUNT(*) AS BIGINT) AS n
+FROM p, b GROUP BY 1, 2"""
+
+THROUGHPUT_CURVE_SQL = """
+WITH p AS (SELECT log10(seconds) AS x, throughput_mbps AS y FROM net_probes
+           WHERE seconds > 0 AND throughput_mbps IS NOT NULL),
+b AS (SELECT MIN(x) AS lo, MAX(x) AS hi, (MAX(x) - MIN(x)) / 50 AS w FROM p),
+k AS (SELECT CAST(CASE WHEN hi = lo THEN 1 ELSE LEAST(floor((x - lo) / w) + 1, 50) END AS INTEGER) AS bin, y, lo, w
+      FROM p, b)
+SELECT bin, pow(10.0, lo + (bin - 1) * w) AS x_low, pow(10.0, lo + bin * w) AS x_high,
+       AVG(y) AS mean_throughput, CAST(COUNT(*) AS BIGINT) AS n
+FROM k GROUP BY bin, lo, w"""

@@ -152,3 +152,58 @@ def more_names_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose records disagree across import files."""
     return record_conflicts(more_names_append_job(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, tables as views by name) ------------------------
+
+_CSV_ROWS = """
+WITH l AS (
+  SELECT string_split(line, ',') AS f FROM staff_files
+  WHERE path LIKE '%.csv' AND line <> 'EmployeeID,FirstName,Title,State,Laptop' AND line <> ''
+),
+csv_rows AS (
+  SELECT TRY_CAST(f[1] AS BIGINT) AS EmployeeID, f[2] AS FirstName, f[3] AS Title, f[4] AS State, f[5] AS Laptop
+  FROM l WHERE len(f) = 5 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+),
+lt AS (
+  SELECT string_split(line, ',') AS f FROM staff_files
+  WHERE path LIKE '%.txt' AND line NOT IN ('EmployeeID,FirstName,Title,State,Laptop',
+                                           'EmployeeID,FirstName,Title,State,Preference') AND line <> ''
+),
+all_rows AS (
+  SELECT * FROM csv_rows
+  UNION ALL
+  SELECT TRY_CAST(f[1] AS BIGINT), f[2], f[3], f[4], f[5]
+  FROM lt WHERE len(f) = 5 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+)
+"""
+
+CSV_IMPORT_SQL = _CSV_ROWS + "SELECT * FROM csv_rows"
+
+PARQUET_TABLES_SQL = CSV_IMPORT_SQL
+
+STATE_PARTITION_APPEND_SQL = _CSV_ROWS + """
+SELECT EmployeeID, FirstName, Title, Laptop, State FROM csv_rows WHERE State = 'PA'"""
+
+MORE_NAMES_APPEND_SQL = _CSV_ROWS + "SELECT * FROM all_rows"
+
+RECORD_CONFLICTS_SQL = _CSV_ROWS + """
+SELECT EmployeeID, CAST(COUNT(*) AS BIGINT) AS n_records,
+       CAST(COUNT(DISTINCT (FirstName, Title, State, Laptop)) AS BIGINT) AS n_variants,
+       CAST(COUNT(DISTINCT Laptop) AS BIGINT) AS n_laptops
+FROM all_rows GROUP BY EmployeeID
+HAVING COUNT(DISTINCT (FirstName, Title, State, Laptop)) >= 2"""
+
+JSON_IMPORT_SQL = """
+SELECT CASE WHEN json_type(line, '$.EmployeeID') IN ('UBIGINT', 'BIGINT')
+                 AND regexp_full_match(json_extract(line, '$.EmployeeID')::VARCHAR, '[0-9]+')
+            THEN TRY_CAST(json_extract(line, '$.EmployeeID')::VARCHAR AS BIGINT)
+            WHEN json_type(line, '$.EmployeeID') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(line, '$.EmployeeID'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(line, '$.EmployeeID') AS BIGINT) END AS EmployeeID,
+       json_extract_string(line, '$.FirstName') AS FirstName,
+       json_extract_string(line, '$.Laptop') AS Laptop,
+       json_extract_string(line, '$.State') AS State,
+       json_extract_string(line, '$.Title') AS Title
+FROM staff_files
+WHERE path LIKE '%.json' AND trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'"""

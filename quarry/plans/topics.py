@@ -24,7 +24,7 @@ from quarry.operators.corpus import (
     tokenize_corpus,
     top_vocabulary,
 )
-from quarry.session import read_table, scratch_path
+from quarry.session import checkpointed, read_table, scratch_path
 from quarry.sources.files import read_file_corpus
 
 VOCAB_SIZE = 10000
@@ -92,8 +92,8 @@ def discover_topics(
     model_path: str | None = None,
 ) -> DataFrame:
     """Raw documents to the top five terms of each of ``k`` topics."""
-    stems = stemmed_corpus(files, stop_lines).persist()
-    vocabulary = top_vocabulary(term_counts(stems), vocab_size).persist()
+    stems = checkpointed(stemmed_corpus(files, stop_lines))
+    vocabulary = checkpointed(top_vocabulary(term_counts(stems), vocab_size))
     terms = [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
     counted = vectorizer.transform(stems)
@@ -101,7 +101,6 @@ def discover_topics(
     weighted = weighted.select("doc_id", "weights").persist()
     model = fit_topics(weighted, k, max_iter, seed, "weights", model_path)
     weighted.unpersist()
-    stems.unpersist()
     return describe_topics(model, vocabulary, 5)
 
 
@@ -162,7 +161,7 @@ def vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents kept, distinct terms, tokens, vocabulary size and covered tokens."""
     files, stop = _inputs(spark, data_dir)
-    stems = stemmed_corpus(files, stop).persist()
+    stems = checkpointed(stemmed_corpus(files, stop))
     counts = term_counts(stems)
     vocabulary = top_vocabulary(counts, VOCAB_SIZE)
     n_docs = stems.count()
@@ -180,7 +179,7 @@ def corpus_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, term_index, count`` for vocabulary terms."""
     files, stop = _inputs(spark, data_dir)
-    stems = stemmed_corpus(files, stop).persist()
+    stems = checkpointed(stemmed_corpus(files, stop))
     vocabulary = top_vocabulary(term_counts(stems), VOCAB_SIZE)
     return count_rows(stems, vocabulary)
 
@@ -188,7 +187,7 @@ def count_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, term_index, weight``: counts weighted by ``ln((N+1)/(df+1))``."""
     files, stop = _inputs(spark, data_dir)
-    stems = stemmed_corpus(files, stop).persist()
+    stems = checkpointed(stemmed_corpus(files, stop))
     vocabulary = top_vocabulary(term_counts(stems), VOCAB_SIZE)
     return tfidf_rows(count_rows(stems, vocabulary), stems.count())
 
@@ -204,3 +203,12 @@ def topic_discovery_from_files(spark: SparkSession, corpus_glob: str, stop_path:
     files = read_file_corpus(spark, corpus_glob)
     stop_lines = spark.read.text(stop_path).select(F.col("value").alias("line"))
     return discover_topics(files, stop_lines, model_path=model_path)
+
+
+# --- reference SQL (DuckDB, tables as views by name) ------------------------
+
+STOP_WORD_LIST_SQL = r"""
+SELECT DISTINCT lower(w) AS word
+FROM (SELECT unnest(regexp_split_to_array(regexp_replace(line, '^\x{FEFF}', ''), '[ \t\n\r\f\v]+')) AS w
+      FROM stop_lines)
+WHERE w <> ''"""

@@ -274,3 +274,111 @@ def tweets_to_orc_job(spark: SparkSession, data_dir: str, table: str = "tweets")
     """Recreate the ``tweets`` ORC table (zlib) from the raw rows; return its rows."""
     raw = _tweets(spark, data_dir).select(*TWEET_COLUMNS)
     return spark.table(replace_table_as(raw, table, fmt="orc", compression="zlib"))
+
+
+# --- reference SQL (DuckDB, tables as views by name) ------------------------
+
+LEXICON_SQL = """
+WITH lexicon AS (
+  SELECT word, score FROM lexicon_words
+  WHERE score IS NOT NULL
+    AND word IN (SELECT word FROM lexicon_words GROUP BY word HAVING COUNT(*) = 1)
+)
+"""
+
+LEXICON_TABLE_SQL = LEXICON_SQL + "SELECT word, CAST(score AS INTEGER) AS score FROM lexicon"
+
+_TOKENS = r"""list_transform(
+    list_transform(
+      list_filter(string_split(lower(regexp_replace(text, '[ \t\n\r\f\v]+', ' ', 'g')), ' '),
+                  lambda t: length(t) >= 2 AND NOT starts_with(t, '@')),
+      lambda t: CASE WHEN starts_with(t, 'http') THEN 'URL' ELSE t END),
+    lambda t: regexp_replace(t, '[[:punct:]]', '', 'g'))"""
+
+_DATE_PARTS = r"""regexp_extract(date, '(\d\d):\d\d:\d\d', 1) AS hour,
+  regexp_extract(date, '(Sun|Mon|Tue|Wed|Thu|Fri|Sat)', 1) AS dayofweek,
+  regexp_extract(date, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)', 1) AS month"""
+
+DATE_PARTS_SQL = f"SELECT id, {_DATE_PARTS} FROM tweet_rows"
+
+POLARITY_LABELS_SQL = """
+SELECT id, polarity, CASE WHEN polarity = 4 THEN 'Pos' ELSE 'Neg' END AS sentiment
+FROM tweet_rows WHERE polarity IS NOT NULL AND polarity <> 2"""
+
+TOKENS_SQL = f"SELECT id, COALESCE({_TOKENS}, []) AS tokens FROM tweet_rows"
+
+_WORDS_CTE = f"""
+tok AS (SELECT *, COALESCE({_TOKENS}, []) AS tokens FROM tweet_rows),
+w AS (SELECT *, list_concat(tokens, CASE WHEN len(tokens) >= 2
+        THEN list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1])
+        ELSE [] END) AS words FROM tok)
+"""
+
+BIGRAMS_SQL = f"WITH {_WORDS_CTE} SELECT id, words FROM w"
+
+_SCORED_CTE = LEXICON_SQL + "," + _WORDS_CTE + """,
+r AS (SELECT ROW_NUMBER() OVER () AS rid, * FROM w),
+hits AS (SELECT e.rid, l.score FROM (SELECT rid, unnest(words) AS word FROM r) e JOIN lexicon l USING (word)),
+s AS (SELECT rid, AVG(score) FILTER (WHERE score > 0) AS p, AVG(score) FILTER (WHERE score < 0) AS n
+      FROM hits GROUP BY rid),
+scored AS (SELECT r.*, COALESCE(s.p, 0.0) AS pscore, COALESCE(s.n, 0.0) AS nscore FROM r LEFT JOIN s USING (rid))
+"""
+
+LEXICON_SCORES_SQL = _SCORED_CTE + "SELECT id, pscore, nscore FROM scored"
+
+_FEATURES_CTE = _SCORED_CTE + f""",
+features AS (
+  SELECT id, "user", {_DATE_PARTS}, words,
+         CASE WHEN polarity = 4 THEN 'Pos' ELSE 'Neg' END AS sentiment, pscore, nscore
+  FROM scored WHERE polarity IS NOT NULL AND polarity <> 2
+)
+"""
+
+FEATURES_SQL = _FEATURES_CTE + "SELECT * FROM features"
+
+RULE_METRICS_SQL = _FEATURES_CTE + """,
+c AS (SELECT
+  COUNT(*) FILTER (WHERE sentiment = 'Pos' AND pscore + nscore > 0) AS tp,
+  COUNT(*) FILTER (WHERE sentiment <> 'Pos' AND pscore + nscore > 0) AS fp,
+  COUNT(*) FILTER (WHERE sentiment = 'Pos' AND NOT pscore + nscore > 0) AS fn,
+  COUNT(*) FILTER (WHERE sentiment <> 'Pos' AND NOT pscore + nscore > 0) AS tn
+  FROM features)
+SELECT CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn,
+       tp / NULLIF(tp + fp, 0) AS precision, tp / NULLIF(tp + fn, 0) AS recall,
+       (tp + tn) / NULLIF(tp + fp + fn + tn, 0) AS accuracy
+FROM c"""
+
+POLARITY_BY_HOUR_SQL = _FEATURES_CTE + """
+SELECT hour, CAST(COUNT(*) FILTER (WHERE sentiment = 'Pos') AS BIGINT) AS n_pos,
+       CAST(COUNT(*) FILTER (WHERE sentiment = 'Neg') AS BIGINT) AS n_neg,
+       COUNT(*) FILTER (WHERE sentiment = 'Pos') / COUNT(*) AS pos_share
+FROM features GROUP BY hour"""
+
+USER_POLARITY_SQL = _FEATURES_CTE + """
+SELECT "user", CAST(COUNT(*) AS BIGINT) AS n_tweets,
+       CAST(COUNT(*) FILTER (WHERE sentiment = 'Pos') AS BIGINT) AS n_pos,
+       CAST(COUNT(*) FILTER (WHERE sentiment = 'Neg') AS BIGINT) AS n_neg,
+       AVG(pscore) AS avg_pscore, AVG(nscore) AS avg_nscore
+FROM features GROUP BY "user" """
+
+TIME_INDEXES_SQL = _FEATURES_CTE + """,
+counts AS (
+  SELECT 'hour' AS "column", hour AS value, COUNT(*) AS n FROM features WHERE hour IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'month', month, COUNT(*) FROM features WHERE month IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'dayofweek', dayofweek, COUNT(*) FROM features WHERE dayofweek IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'sentiment', sentiment, COUNT(*) FROM features GROUP BY 2
+)
+SELECT "column", value, CAST(ROW_NUMBER() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS INTEGER) AS idx,
+       CAST(n AS BIGINT) AS n
+FROM counts"""
+
+TRAIN_TEST_SPLIT_SQL = _FEATURES_CTE + """
+SELECT id, CAST(('0x' || substr(md5('42:' || COALESCE(id, '')), 1, 8)) AS BIGINT) % 100 < 70 AS in_train
+FROM features"""
+
+TOP_TERMS_SQL = f"""
+WITH t AS (SELECT unnest(COALESCE({_TOKENS}, [])) AS term FROM tweet_rows)
+SELECT term, CAST(COUNT(*) AS BIGINT) AS n FROM t WHERE term <> ''
+GROUP BY term ORDER BY n DESC, term LIMIT 100"""
+
+TWEETS_TO_ORC_SQL = 'SELECT polarity, id, date, query, "user", text FROM tweet_rows'
