@@ -21,7 +21,11 @@ CLASS_TOKEN = r"\p{L}+|\p{Nd}+|([^\p{L}\p{Nd}\s])\1*"
 WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -43,7 +47,7 @@ def tweet_tokens(text, min_chars: int = 2) -> Column:
         kept, lambda t: F.when(t.startswith("http"), F.lit("URL")).otherwise(t)
     )
     stripped = F.transform(masked, lambda t: F.regexp_replace(t, r"\p{Punct}", ""))
-    return F.coalesce(stripped, EMPTY_STRINGS)
+    return F.coalesce(stripped, empty_strings())
 
 
 def with_ngrams(tokens, n: int = 2) -> Column:
@@ -59,7 +63,7 @@ def with_ngrams(tokens, n: int = 2) -> Column:
         F.sequence(F.lit(1), F.greatest(F.size(toks) - (n - 1), F.lit(1))),
         lambda i: F.array_join(F.slice(toks, i, n), " "),
     )
-    return F.concat(toks, F.when(F.size(toks) >= n, grams).otherwise(EMPTY_STRINGS))
+    return F.concat(toks, F.when(F.size(toks) >= n, grams).otherwise(empty_strings()))
 
 
 def date_parts(date) -> dict[str, Column]:
@@ -83,7 +87,7 @@ def class_tokens(text) -> Column:
     Letters, digits and runs of one repeated symbol become tokens; white space
     separates and vanishes.
     """
-    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(CLASS_TOKEN), 0), EMPTY_STRINGS)
+    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(CLASS_TOKEN), 0), empty_strings())
 
 
 def stop_words_of_line(line) -> Column:
@@ -108,4 +112,4 @@ def sentences(text) -> Column:
     spaced = F.transform(
         pieces, lambda p: F.array_join(F.regexp_extract_all(p, F.lit(CLASS_TOKEN), 0), " ")
     )
-    return F.coalesce(F.filter(spaced, lambda s: s != ""), EMPTY_STRINGS)
+    return F.coalesce(F.filter(spaced, lambda s: s != ""), empty_strings())

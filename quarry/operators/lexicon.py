@@ -76,13 +76,17 @@ def lexicon_scores(df: DataFrame, words: str, lexicon: DataFrame, limit: int = I
     """
     groups = inline_groups(lexicon.where(F.col("score") != 0), F.col("score"), limit)
     if groups is not None:
-        scores = F.transform(F.col(words), lambda t: lookup(t, groups))
-        return df.withColumns(
+        # Each step is its own column so the lookups run once per word.
+        scored = df.withColumn("_scores", F.transform(F.col(words), lambda t: lookup(t, groups)))
+        split = scored.withColumns(
             {
-                "pscore": _mean_or_zero(F.filter(scores, lambda s: s > 0)),
-                "nscore": _mean_or_zero(F.filter(scores, lambda s: s < 0)),
+                "_pos": F.filter("_scores", lambda s: s > 0),
+                "_neg": F.filter("_scores", lambda s: s < 0),
             }
         )
+        return split.withColumns(
+            {"pscore": _mean_or_zero(F.col("_pos")), "nscore": _mean_or_zero(F.col("_neg"))}
+        ).drop("_scores", "_pos", "_neg")
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
     hits = (
         keyed.select("_row", F.explode(words).alias("word"))

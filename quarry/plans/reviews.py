@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.functions.text import sentences
 from quarry.operators.lexicon import inline_groups, load_lexicon, lookup, vote_class
-from quarry.session import read_table, scratch_path
+from quarry.session import read_table, scratch_path, spread
 from quarry.sources.files import read_labelled_text, read_line_corpus, write_labelled_text
 
 CLASSES = 5
@@ -35,7 +35,8 @@ def vote_groups(lexicon: DataFrame) -> dict:
     return groups
 
 
-def _votes(sentence: Column, groups: dict) -> Column:
+def sentence_votes(sentence: Column, groups: dict) -> Column:
+    """The vote classes of a sentence's lexicon words (space-split, lower-cased)."""
     classes = F.transform(F.split(sentence, " "), lambda t: lookup(F.lower(t), groups))
     return F.filter(classes, lambda c: c.isNotNull())
 
@@ -44,18 +45,20 @@ def _count_class(votes: Column, cls: int) -> Column:
     return F.size(F.filter(votes, lambda c: c == F.lit(cls)))
 
 
-def sentence_probs(sentence: Column, groups: dict) -> Column:
-    """Five vote shares of a sentence; ``[0, 0, 1, 0, 0]`` without votes."""
-    votes = _votes(sentence, groups)
+def probs_of_votes(votes: Column) -> Column:
+    """Five vote shares; ``[0, 0, 1, 0, 0]`` without votes.
+
+    ``votes`` should be a column or lambda variable, not an expression, so
+    the votes are computed once.
+    """
     k = F.size(votes)
     shares = F.array(*[_count_class(votes, i) / k for i in range(CLASSES)])
     return F.when(k > 0, shares).otherwise(F.array(*[F.lit(p) for p in NEUTRAL_PROBS]))
 
 
-def sentence_label(sentence: Column, groups: dict) -> Column:
+def label_of_votes(votes: Column) -> Column:
     """NEUTRAL if p2 > 1/2, else POSITIVE if p2 + p3 + p4 > 1/2, else NEGATIVE,
     compared on integer vote counts so shares of exactly 1/2 are not rounded."""
-    votes = _votes(sentence, groups)
     k = F.size(votes)
 
     def n(*classes):
@@ -88,11 +91,12 @@ def split_sentences(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def score_sentences(docs: DataFrame, key: str, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """``key, position, probs, label`` for every sentence."""
     groups = vote_groups(lexicon)
-    split = split_sentences(docs, key, text)
-    return split.select(
+    split = split_sentences(spread(docs), key, text)
+    voted = split.withColumn("_votes", sentence_votes(F.col("sentence"), groups))
+    return voted.select(
         key, "position",
-        sentence_probs(F.col("sentence"), groups).alias("probs"),
-        sentence_label(F.col("sentence"), groups).alias("label"),
+        probs_of_votes(F.col("_votes")).alias("probs"),
+        label_of_votes(F.col("_votes")).alias("label"),
     )
 
 
@@ -105,10 +109,10 @@ def document_sentiment(docs: DataFrame, lexicon: DataFrame, text: str = "text",
     document is NEUTRAL.
     """
     groups = vote_groups(lexicon)
-    labels = F.transform(sentences(text), lambda s: sentence_label(s, groups))
-    per_line = docs.select(*(by or []), F.col(text).alias("text"), labels.alias("_labels")).where(
-        F.size("_labels") > 0
-    )
+    votes = F.transform(sentences(text), lambda s: sentence_votes(s, groups))
+    voted = spread(docs).select(*(by or []), F.col(text).alias("text"), votes.alias("_votes"))
+    labels = F.transform("_votes", lambda v: label_of_votes(v))
+    per_line = voted.select(*(by or []), "text", labels.alias("_labels")).where(F.size("_labels") > 0)
     counted = per_line.select(
         *(by or []), "text",
         F.size("_labels").alias("n_sentences"),

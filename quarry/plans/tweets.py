@@ -18,7 +18,7 @@ from quarry.functions.text import date_parts, tweet_tokens, with_ngrams
 from quarry.operators.indexing import category_index_table, key_in_train
 from quarry.operators.lexicon import lexicon_scores, load_lexicon
 from quarry.operators.metrics import binary_metrics
-from quarry.session import read_table, scratch_path
+from quarry.session import checkpointed, read_table, scratch_path, spread
 from quarry.sources.tables import replace_table_as, write_table
 
 TWEET_COLUMNS = ["polarity", "id", "date", "query", "user", "text"]
@@ -38,16 +38,26 @@ def tweet_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The feature table ``id, user, hour, dayofweek, month, words, sentiment,
     pscore, nscore``: one row per labelled tweet, repeats kept."""
     parts = date_parts("date")
-    labelled = polarity_label(tweets).select(
+    labelled = polarity_label(spread(tweets)).select(
         "id",
         "user",
         parts["hour"].alias("hour"),
         parts["dayofweek"].alias("dayofweek"),
         parts["month"].alias("month"),
-        with_ngrams(tweet_tokens("text"), 2).alias("words"),
+        tweet_tokens("text").alias("tokens"),
         "sentiment",
     )
-    return lexicon_scores(labelled, "words", lexicon)
+    # Tokens are their own column so the pair builder reads them, not the text.
+    with_words = labelled.select(
+        "id", "user", "hour", "dayofweek", "month", with_ngrams("tokens", 2).alias("words"), "sentiment"
+    )
+    return lexicon_scores(with_words, "words", lexicon)
+
+
+def tweet_words(tweets: DataFrame) -> DataFrame:
+    """``id, words``: tokens followed by neighbouring pairs for every tweet."""
+    tokens = spread(tweets).select("id", tweet_tokens("text").alias("tokens"))
+    return tokens.select("id", with_ngrams("tokens", 2).alias("words"))
 
 
 def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +93,17 @@ def polarity_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every raw tweet."""
-    return _tweets(spark, data_dir).select("id", tweet_tokens("text").alias("tokens"))
+    return spread(_tweets(spark, data_dir)).select("id", tweet_tokens("text").alias("tokens"))
 
 
 def bigrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens followed by neighbouring pairs for every raw tweet."""
-    return _tweets(spark, data_dir).select("id", with_ngrams(tweet_tokens("text"), 2).alias("words"))
+    return tweet_words(_tweets(spark, data_dir))
 
 
 def lexicon_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``pscore`` and ``nscore`` of every raw tweet."""
-    words = _tweets(spark, data_dir).select("id", with_ngrams(tweet_tokens("text"), 2).alias("words"))
+    words = tweet_words(_tweets(spark, data_dir))
     return lexicon_scores(words, "words", _lexicon(spark, data_dir)).select("id", "pscore", "nscore")
 
 
@@ -147,7 +157,7 @@ def top_terms_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     Counts are exact (map-side combined per term) and the top-k is a
     ``TakeOrderedAndProject``; exact counts meet any approximation bound.
     """
-    toks = _tweets(spark, data_dir).select(F.explode(tweet_tokens("text")).alias("term"))
+    toks = spread(_tweets(spark, data_dir)).select(F.explode(tweet_tokens("text")).alias("term"))
     counts = toks.where(F.col("term") != "").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("term")).limit(k)
 
@@ -194,7 +204,7 @@ def hashed_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, bucket, tf, tfidf`` over 5,000 MurmurHash3 buckets, IDF with a
     minimum document frequency of 50."""
     feats = features_of(spark, data_dir, view=None).select("id", "words")
-    hashed = HashingTF(inputCol="words", outputCol="tf_vec", numFeatures=NUM_BUCKETS).transform(feats)
+    hashed = checkpointed(HashingTF(inputCol="words", outputCol="tf_vec", numFeatures=NUM_BUCKETS).transform(feats))
     weighted = IDF(inputCol="tf_vec", outputCol="tfidf_vec", minDocFreq=MIN_DOC_FREQ).fit(hashed).transform(hashed)
     entries = weighted.select("id", *sparse_entries("tf_vec", "tf"), *sparse_entries("tfidf_vec", "w"))
     zipped = entries.select("id", F.explode(F.arrays_zip("tf_indices", "tf_values", "w_values")).alias("e"))

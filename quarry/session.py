@@ -49,3 +49,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    CPU-heavy row work (tokenizing, scoring) on a handful of large input
+    splits would otherwise run on a handful of cores. Inputs that already have
+    enough partitions, as any large table does, are returned untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
