@@ -253,7 +253,8 @@ def classify_tweets(
             outputCol="features",
         ),
         RandomForestClassifier(
-            featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed
+            featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed,
+            cacheNodeIds=True,
         ),
     ]
     model = Pipeline(stages=stages).fit(train)
