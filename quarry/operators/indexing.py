@@ -59,4 +59,4 @@ def keep_seen_categories(test: DataFrame, train: DataFrame, columns: list[str])
     for c in columns:
         seen = train.where(F.col(c).isNotNull()).select(c).distinct()
         kept = kept.join(seen, on=c, how="left_semi")
-    return kept
+    return kept.select(*test.columns)
