@@ -19,6 +19,7 @@ from quarry.operators.indexing import category_index_table, key_in_train
 from quarry.operators.lexicon import lexicon_scores, load_lexicon
 from quarry.operators.metrics import binary_metrics
 from quarry.session import checkpointed, read_table, scratch_path, spread
+from quarry.sources.files import read_delimited, read_quoted_csv
 from quarry.sources.tables import replace_table_as, write_table
 
 TWEET_COLUMNS = ["polarity", "id", "date", "query", "user", "text"]
@@ -281,6 +282,32 @@ def classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_tweets(feats, model_path=scratch_path(spark, "tweet-forest"))
 
 
+def classify_tweet_files(
+    spark: SparkSession,
+    csv_dir: str,
+    lexicon_path: str,
+    model_path: str | None = None,
+    table: str = "tweets",
+) -> DataFrame:
+    """The tweet classifier from raw files.
+
+    Reads the quoted tweet CSV folder with its six-column schema, recreates
+    the ``tweets`` ORC table from it, loads the tab-separated lexicon into a
+    table (quarantining duplicate words and missing scores), registers the
+    ``tweet_features`` view and fits and evaluates the forest.
+    """
+    raw = read_quoted_csv(spark, csv_dir, TWEET_COLUMNS)
+    typed = raw.withColumn("polarity", F.col("polarity").try_cast("int"))
+    tweets = spark.table(replace_table_as(typed, table, fmt="orc", compression="zlib"))
+    words = read_delimited(spark, lexicon_path, "word string, score string", sep="\t")
+    lexicon, quarantine = load_lexicon(words.withColumn("score", F.col("score").try_cast("int")))
+    lexicon = spark.table(write_table(lexicon, "sentiment_lexicon", fmt="parquet"))
+    write_table(quarantine, "sentiment_lexicon_quarantine", fmt="parquet")
+    feats = tweet_features(tweets, lexicon)
+    feats.createOrReplaceTempView("tweet_features")
+    return classify_tweets(feats, model_path=model_path)
+
+
 def tweets_to_orc_job(spark: SparkSession, data_dir: str, table: str = "tweets") -> DataFrame:
     """Recreate the ``tweets`` ORC table (zlib) from the raw rows; return its rows."""
     raw = _tweets(spark, data_dir).select(*TWEET_COLUMNS)
