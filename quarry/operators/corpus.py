@@ -8,8 +8,6 @@ the stop list and the vocabulary, whose sizes are checked or capped by ``k``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.functions.porter import stem_tokens
@@ -75,7 +73,7 @@ def remove_stop_words(docs: DataFrame, tokens: str, stop: DataFrame, min_len: in
         )
         filtered = docs.withColumn(tokens, F.filter(F.col(tokens), keep))
         return filtered.where(F.size(tokens) > 0)
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    keyed = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
     exploded = keyed.select("_row", F.posexplode(tokens).alias("_pos", "_tok")).where(
         F.char_length("_tok") >= min_len
     )
@@ -127,8 +125,3 @@ def tfidf_rows(counts: DataFrame, n_docs: int) -> DataFrame:
     return counts.join(F.broadcast(doc_freq), "term_index").select(
         "doc_id", "term_index", weight.alias("weight")
     )
-
-
-def idf_value(n_docs: int, doc_freq: int) -> float:
-    """The inverse document frequency used by :func:`tfidf_rows`."""
-    return math.log((n_docs + 1) / (doc_freq + 1))

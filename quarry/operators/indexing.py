@@ -48,15 +48,30 @@ def row_in_train(train: float = 0.7, seed: int = 42):
     return F.rand(seed) < F.lit(train)
 
 
+BROADCAST_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``limit``
+    rows; otherwise unchanged, so the join shuffles (and adaptive execution
+    splits any skewed key)."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def seen_values(train: DataFrame, column: str) -> DataFrame:
+    """The distinct non-NULL values of ``column`` among the training rows."""
+    return bounded_broadcast(train.where(F.col(column).isNotNull()).select(column).distinct())
+
+
 def keep_seen_categories(test: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:
     """Test rows whose every ``columns`` value occurs in the training rows.
 
     One left-semi join per column against that column's distinct training
     values; NULL matches nothing. The distinct sets are aggregated before
-    the join, so what is broadcast or shuffled is one row per category.
+    the join and broadcast when their size is proven small, so a dominant
+    category (a third of all rows) never lands in one shuffle task.
     """
     kept = test
     for c in columns:
-        seen = train.where(F.col(c).isNotNull()).select(c).distinct()
-        kept = kept.join(seen, on=c, how="left_semi")
+        kept = kept.join(seen_values(train, c), on=c, how="left_semi")
     return kept.select(*test.columns)

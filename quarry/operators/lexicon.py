@@ -14,6 +14,8 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from quarry.session import checkpointed
+
 INLINE_LIMIT = 20000
 
 
@@ -87,7 +89,8 @@ def lexicon_scores(df: DataFrame, words: str, lexicon: DataFrame, limit: int = I
         return split.withColumns(
             {"pscore": _mean_or_zero(F.col("_pos")), "nscore": _mean_or_zero(F.col("_neg"))}
         ).drop("_scores", "_pos", "_neg")
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    # The row key is used on both sides of the join back, so it is fixed by a checkpoint.
+    keyed = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
     hits = (
         keyed.select("_row", F.explode(words).alias("word"))
         .join(lexicon.where(F.col("score") != 0), "word")
