@@ -4,19 +4,24 @@ suffix stripping", Program 14(3), 1980.
 The rules follow the paper's five steps. Only words of lower-case ASCII
 letters are stemmed; anything else is returned as it is. ``stem_tokens`` is
 the Arrow-batched Spark wrapper: it stems whole token arrays per batch and
-memoizes stems per Python worker, so a repeated term costs one dictionary
-lookup and no shuffle is needed to stem only distinct terms.
+stems each distinct term of a batch once, so no shuffle is needed to stem
+only distinct terms.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+# The stemmer ships to Python workers with the UDF itself, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LOWER_ASCII = re.compile(r"^[a-z]+$")
 
 
@@ -157,7 +162,6 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
 def stem(word: str) -> str:
     """The Porter stem of a lower-case ASCII word; other strings unchanged."""
     if word is None or not _LOWER_ASCII.match(word) or len(word) <= 2:
@@ -172,7 +176,16 @@ def stem(word: str) -> str:
 
 
 def _stem_arrays(tokens: pd.Series) -> pd.Series:
-    return tokens.map(lambda arr: None if arr is None else [stem(t) for t in arr])
+    # Each distinct term of an Arrow batch is stemmed once.
+    cache: dict[str, str] = {}
+
+    def one(t):
+        hit = cache.get(t)
+        if hit is None:
+            hit = cache[t] = stem(t)
+        return hit
+
+    return tokens.map(lambda arr: None if arr is None else [one(t) for t in arr])
 
 
 _stem_udf = F.pandas_udf(_stem_arrays, ArrayType(StringType()))
