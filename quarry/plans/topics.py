@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, IDF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.corpus import (
@@ -82,7 +83,7 @@ def describe_topics(model, vocabulary: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def discover_topics(
+def fit_corpus_topics(
     files: DataFrame,
     stop_lines: DataFrame,
     vocab_size: int = VOCAB_SIZE,
@@ -90,8 +91,12 @@ def discover_topics(
     max_iter: int = 50,
     seed: int = 42,
     model_path: str | None = None,
-) -> DataFrame:
-    """Raw documents to the top five terms of each of ``k`` topics."""
+):
+    """Prepare the corpus, weight it by tf-idf and fit the topic model.
+
+    Returns ``(model, weighted, vocabulary)``; ``weighted`` holds
+    ``doc_id, weights`` and stays cached for the caller, who unpersists it.
+    """
     stems = checkpointed(stemmed_corpus(files, stop_lines))
     vocabulary = checkpointed(top_vocabulary(term_counts(stems), vocab_size))
     terms = [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]
@@ -100,10 +105,35 @@ def discover_topics(
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     weighted = weighted.select("doc_id", "weights").persist()
     model = fit_topics(weighted, k, max_iter, seed, "weights", model_path)
+    return model, weighted, vocabulary
+
+
+def discover_topics(
+    files: DataFrame,
+    stop_lines: DataFrame,
+    vocab_size: int = VOCAB_SIZE,
+    k: int = 5,
+    max_iter: int = 50,
+    seed: int = 42,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Raw documents to the top five terms of each of ``k`` topics."""
+    model, weighted, vocabulary = fit_corpus_topics(files, stop_lines, vocab_size, k, max_iter, seed, model_path)
     weighted.unpersist()
     return describe_topics(model, vocabulary, 5)
 
 
+def document_topics(model, weighted: DataFrame) -> DataFrame:
+    """``doc_id, topic, weight``: each document's heaviest topic in its inferred mixture."""
+    mixed = model.transform(weighted).select("doc_id", vector_to_array("topicDistribution").alias("_p"))
+    best = mixed.select(
+        "doc_id",
+        F.array_max("_p").alias("weight"),
+        (F.array_position("_p", F.array_max("_p")) - 1).cast("int").alias("topic"),
+    )
+    return best.select("doc_id", "topic", "weight")
+
+
 # --- jobs over the tables of a data folder -----------------------------------
 
 
@@ -198,6 +228,15 @@ def topic_discovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_topics(files, stop, model_path=scratch_path(spark, "topic-model"))
 
 
+def document_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dominant topic of every prepared document, from the same model."""
+    files, stop = _inputs(spark, data_dir)
+    model, weighted, _ = fit_corpus_topics(files, stop, model_path=scratch_path(spark, "topic-model"))
+    result = checkpointed(document_topics(model, weighted))
+    weighted.unpersist()
+    return result
+
+
 def topic_discovery_from_files(spark: SparkSession, corpus_glob: str, stop_path: str, model_path: str | None = None) -> DataFrame:
     """The same job over a glob of document folders and a stop-word text file."""
     files = read_file_corpus(spark, corpus_glob)

@@ -140,6 +140,16 @@ def polarity_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("pos_share", F.col("n_pos") / (F.col("n_pos") + F.col("n_neg")))
 
 
+def weekday_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``dayofweek, hour, n_pos, n_neg``: labelled tweets per weekday and hour
+    with a recognised date, the table behind a weekly activity heat map."""
+    feats = features_of(spark, data_dir, view=None).where((F.col("dayofweek") != "") & (F.col("hour") != ""))
+    return feats.groupBy("dayofweek", "hour").agg(
+        F.count_if(F.col("sentiment") == "Pos").alias("n_pos"),
+        F.count_if(F.col("sentiment") == "Neg").alias("n_neg"),
+    )
+
+
 def user_polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user label counts and mean scores (partial aggregation absorbs the hot user)."""
     feats = features_of(spark, data_dir, view=None)
@@ -392,6 +402,11 @@ SELECT hour, CAST(COUNT(*) FILTER (WHERE sentiment = 'Pos') AS BIGINT) AS n_pos,
        COUNT(*) FILTER (WHERE sentiment = 'Pos') / COUNT(*) AS pos_share
 FROM features GROUP BY hour"""
 
+WEEKDAY_HOUR_SQL = _FEATURES_CTE + """
+SELECT dayofweek, hour, CAST(COUNT(*) FILTER (WHERE sentiment = 'Pos') AS BIGINT) AS n_pos,
+       CAST(COUNT(*) FILTER (WHERE sentiment = 'Neg') AS BIGINT) AS n_neg
+FROM features WHERE dayofweek <> '' AND hour <> '' GROUP BY 1, 2"""
+
 USER_POLARITY_SQL = _FEATURES_CTE + """
 SELECT "user", CAST(COUNT(*) AS BIGINT) AS n_tweets,
        CAST(COUNT(*) FILTER (WHERE sentiment = 'Pos') AS BIGINT) AS n_pos,
