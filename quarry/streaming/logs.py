@@ -31,6 +31,20 @@ def stream_log_lines(spark: SparkSession, landing_dir: str, max_files: int = 4,
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).format(fmt).load(landing_dir)
 
 
+def stream_text_logs(spark: SparkSession, landing_dir: str, max_files: int = 4) -> DataFrame:
+    """Lines of plain-text log files arriving in ``landing_dir``, at most
+    ``max_files`` new files per micro-batch: ``file, line_no, arrived_at,
+    line``. A file's arrival is its modification time; plain text carries no
+    line numbers, so ``line_no`` is NULL."""
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def stream_enrich(df: DataFrame, log_type: str = LOG_TYPE, host: str | None = None, ts: str = "arrived_at") -> DataFrame:
     """Add ``host`` (the producer: an argument, or the part of ``file`` before
     the first ``/``), a constant ``log_type`` and ``ingest_ts`` (arrival time).

@@ -75,3 +75,19 @@ def test_fan_out_and_counts(spark):
     run(stream_daily_counts(stream_enrich(stream_log_lines(spark, landing, max_files=1)), out, ckpt2, available_now=True))
     counts = {(r.host, str(r.day)): r.n_lines for r in read_latest_counts(spark, out).collect()}
     assert counts == {("web-0.example.test", "2024-03-04"): 7, ("web-1.example.test", "2024-03-04"): 6}
+
+
+def test_plain_text_log_files_stream_into_day_folders(spark, tmp_path):
+    from quarry.streaming.logs import stream_text_logs
+
+    landing = tmp_path / "incoming"
+    landing.mkdir()
+    # Made-up access-log lines for the test.
+    (landing / "a.log").write_text('10.0.0.1 - - "GET /a" 200 1\n10.0.0.2 - - "GET /b" 404 2\n')
+    (landing / "b.log").write_text('junk line\n')
+    out, ckpt = str(tmp_path / "days"), str(tmp_path / "ckpt")
+    enriched = stream_enrich(stream_text_logs(spark, str(landing), max_files=1), host="web-1.example.test")
+    run(stream_partitioned_sink(enriched, out, ckpt, available_now=True))
+    back = read_partitioned_sink(spark, out)
+    assert sorted(r.line for r in back.collect()) == ['10.0.0.1 - - "GET /a" 200 1', '10.0.0.2 - - "GET /b" 404 2', "junk line"]
+    assert all(len(r.day) == 6 for r in back.collect())
