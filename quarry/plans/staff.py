@@ -14,7 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.session import read_table, scratch_path
-from quarry.sources.tables import append_rows, insert_partition, overwrite_table, qualified, write_table
+from quarry.sources.files import read_numbered_lines
+from quarry.sources.tables import (
+    append_rows,
+    create_external_table,
+    insert_partition,
+    overwrite_table,
+    qualified,
+    write_table,
+)
 
 CSV_HEADER = "EmployeeID,FirstName,Title,State,Laptop"
 MORE_NAMES_HEADER = "EmployeeID,FirstName,Title,State,Preference"
@@ -74,12 +82,31 @@ def _of_kind(lines: DataFrame, suffix: str) -> DataFrame:
 def import_csv(lines: DataFrame, table: str = "employees") -> DataFrame:
     """Overwrite the managed ORC employee table with the valid ``.csv`` lines;
     quarantine the rest. Returns the table."""
-    rows, quarantine = parse_delimited(_of_kind(lines, ".csv"), [CSV_HEADER])
+    return import_csv_lines(_of_kind(lines, ".csv"), table)
+
+
+def import_csv_lines(lines: DataFrame, table: str = "employees") -> DataFrame:
+    """Overwrite the managed ORC employee table with the valid lines of
+    employee CSV files (header and empty lines removed); quarantine the rest
+    with path, line number and reason. Returns the table."""
+    rows, quarantine = parse_delimited(lines, [CSV_HEADER])
     full = overwrite_table(rows, table, fmt="orc")
-    write_table(quarantine, f"{table}_quarantine", fmt="parquet")
+    write_table(quarantine, f"{table.split('.')[-1]}_quarantine", fmt="parquet")
     return lines.sparkSession.table(full)
 
 
+def import_csv_folder(spark: SparkSession, folder: str, table: str = "employees", source: str = "employee_csv_files") -> DataFrame:
+    """Import a folder of employee CSV files.
+
+    The folder is registered as an external text table of raw lines if no
+    such table exists (so it can be queried in place), its files are read
+    with line numbers, and the valid lines replace the rows of the managed
+    ORC table.
+    """
+    create_external_table(spark, source, "line string", folder, fmt="text", options={"recursiveFileLookup": "true"})
+    return import_csv_lines(read_numbered_lines(spark, folder, recursive=True), table)
+
+
 def append_more_names(lines: DataFrame, table: str) -> DataFrame:
     """Append valid ``.txt`` lines to an existing employee table by position
     (their Preference column lands in Laptop). Returns the table."""
