@@ -245,7 +245,7 @@ def classify_tweets(
     accuracy`` with ``Pos`` as the positive class.
     """
     split = features.withColumn("in_train", key_in_train("id", 0.7, seed))
-    train = split.where("in_train").drop("in_train").checkpoint(eager=True)
+    train = checkpointed(split.where("in_train").drop("in_train"))
     test = split.where(~F.col("in_train")).drop("in_train")
 
     time_cols = ["hour", "month", "dayofweek"]

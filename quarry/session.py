@@ -27,7 +27,8 @@ def shared_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
