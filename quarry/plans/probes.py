@@ -26,7 +26,7 @@ def throughput_curve_job(spark: SparkSession, data_dir: str, bins: int = 50) ->
     return curve.withColumnRenamed("mean", "mean_throughput")
 
 
-# --- reference SQL (DuckDB, tables as views by name) ------------------------
+# --- the same results as DuckDB SQL over the tables, registered as views by name ---
 
 SCATTER_GRID_SQL = """
 WITH p AS (SELECT log10(msg_bytes) AS x, throughput_mbps AS y FROM net_probes

@@ -181,7 +181,7 @@ def record_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_conflicts(more_names_append_job(spark, data_dir))
 
 
-# --- reference SQL (DuckDB, tables as views by name) ------------------------
+# --- the same results as DuckDB SQL over the tables, registered as views by name ---
 
 _CSV_ROWS = """
 WITH l AS (

@@ -244,7 +244,7 @@ def topic_discovery_from_files(spark: SparkSession, corpus_glob: str, stop_path:
     return discover_topics(files, stop_lines, model_path=model_path)
 
 
-# --- reference SQL (DuckDB, tables as views by name) ------------------------
+# --- the same results as DuckDB SQL over the tables, registered as views by name ---
 
 STOP_WORD_LIST_SQL = r"""
 SELECT DISTINCT lower(w) AS word

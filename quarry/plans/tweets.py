@@ -324,7 +324,7 @@ def tweets_to_orc_job(spark: SparkSession, data_dir: str, table: str = "tweets")
     return spark.table(replace_table_as(raw, table, fmt="orc", compression="zlib"))
 
 
-# --- reference SQL (DuckDB, tables as views by name) ------------------------
+# --- the same results as DuckDB SQL over the tables, registered as views by name ---
 
 LEXICON_SQL = """
 WITH lexicon AS (
