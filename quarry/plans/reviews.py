@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from quarry.functions.text import sentences
 from quarry.operators.lexicon import inline_groups, load_lexicon, lookup, vote_class
 from quarry.session import read_table, scratch_path, spread
-from quarry.sources.files import read_labelled_text, read_line_corpus, write_labelled_text
+from quarry.sources.files import read_delimited, read_labelled_text, read_line_corpus, write_labelled_text
 
 CLASSES = 5
 NEUTRAL_PROBS = [0.0, 0.0, 1.0, 0.0, 0.0]
@@ -214,6 +214,31 @@ def labels_text_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- command line ----------------------------------------------------------------
 
 
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated ``word, score`` file, checked as by :func:`load_lexicon`."""
+    raw = read_delimited(spark, path, "word string, score string", sep="\t")
+    return load_lexicon(raw.withColumn("score", F.col("score").try_cast("int")))[0]
+
+
+def run(spark: SparkSession, mode: str, first: str, second: str, lexicon_path: str) -> DataFrame:
+    """The review-sentiment entry point.
+
+    ``evaluate``: ``first`` and ``second`` are folders of positive and of
+    negative documents, one per line; returns the confusion report. Any other
+    mode labels the documents of folder ``first``, writes ``text<TAB>label``
+    files to folder ``second`` and returns the labelled documents.
+    """
+    lexicon = read_lexicon_file(spark, lexicon_path)
+    if mode == "evaluate":
+        docs = read_line_corpus(spark, first).withColumn("corpus", F.lit("positive")).unionByName(
+            read_line_corpus(spark, second).withColumn("corpus", F.lit("negative"))
+        )
+        return sentiment_confusion(docs, lexicon)
+    labelled = document_sentiment(read_line_corpus(spark, first), lexicon)
+    write_labelled_text(labelled, second, "text", "sentiment")
+    return labelled
+
+
 def main(argv: list[str] | None = None) -> None:
     """``evaluate POS_DIR NEG_DIR LEXICON`` prints the confusion report;
     any other mode, ``MODE IN_DIR OUT_DIR LEXICON``, labels one document per
@@ -222,18 +247,10 @@ def main(argv: list[str] | None = None) -> None:
     args = list(sys.argv[1:] if argv is None else argv)
     if len(args) != 4:
         raise SystemExit(main.__doc__)
-    mode, first, second, lexicon_path = args
     spark = SparkSession.builder.appName("review-sentiment").getOrCreate()
-    raw = spark.read.schema("word string, score int").option("sep", "\t").option("quote", "").csv(lexicon_path)
-    lexicon = load_lexicon(raw)[0]
-    if mode == "evaluate":
-        docs = read_line_corpus(spark, first).withColumn("corpus", F.lit("positive")).unionByName(
-            read_line_corpus(spark, second).withColumn("corpus", F.lit("negative"))
-        )
-        sentiment_confusion(docs, lexicon).show(truncate=False)
-    else:
-        labelled = document_sentiment(read_line_corpus(spark, first), lexicon)
-        write_labelled_text(labelled, second, "text", "sentiment")
+    result = run(spark, *args)
+    if args[0] == "evaluate":
+        result.show(truncate=False)
 
 
 if __name__ == "__main__":
