@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans.connections import (
     FLOAT_COLUMNS,

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from quarry.operators.corpus import (
     assign_doc_ids,

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import connections, drinks, staff, topics, tweets
+from quarry.plans import connections, drinks, topics, tweets
 
 
 def test_feature_table_keeps_user_and_labels(spark, tiny):

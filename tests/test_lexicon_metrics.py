@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.lexicon import lexicon_scores, load_lexicon
 from quarry.operators.metrics import binary_metrics, per_class_report

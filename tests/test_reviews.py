@@ -6,7 +6,6 @@ from quarry.plans.reviews import (
     label_sentences,
     score_sentences,
     sentiment_confusion,
-    split_sentences,
 )
 
 # A made-up word list for the tests.

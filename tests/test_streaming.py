@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
 from quarry.streaming.logs import (
