@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from quarry.functions.porter import stem_tokens
 from quarry.functions.text import class_tokens, stop_words_of_line
+from quarry.operators.indexing import bounded_broadcast
 from quarry.session import checkpointed
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
@@ -46,6 +47,17 @@ def assign_doc_ids(df: DataFrame, order_by: str = "path", id_col: str = "doc_id"
     )
 
 
+def with_doc_ids(docs: DataFrame, key: str = "path", id_col: str = "doc_id") -> DataFrame:
+    """Attach consecutive ids by unique ``key`` without moving the documents.
+
+    Ids are assigned on the key column alone (a narrow table that is cheap to
+    range-partition and checkpoint) and joined back; the id table is broadcast
+    when a count proves it small, so the document text is not shuffled.
+    """
+    ids = assign_doc_ids(docs.select(key), key, id_col)
+    return docs.join(bounded_broadcast(ids), key)
+
+
 def stop_word_table(lines: DataFrame, line: str = "line") -> DataFrame:
     """Distinct lower-case words of stop-word file lines: ``(word)``."""
     return lines.select(F.explode(stop_words_of_line(line)).alias("word")).distinct()

@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.corpus import (
-    assign_doc_ids,
     count_rows,
     remove_stop_words,
     stem_corpus,
@@ -24,8 +23,9 @@ from quarry.operators.corpus import (
     tfidf_rows,
     tokenize_corpus,
     top_vocabulary,
+    with_doc_ids,
 )
-from quarry.session import checkpointed, read_table, scratch_path
+from quarry.session import checkpointed, read_table, scratch_path, spread
 from quarry.sources.files import read_file_corpus
 
 VOCAB_SIZE = 10000
@@ -34,7 +34,7 @@ VOCAB_SIZE = 10000
 def prepare_corpus(files: DataFrame, stop_lines: DataFrame, lowercase: bool = False) -> DataFrame:
     """``doc_id, path, tokens`` after ids, tokenization and stop-word removal;
     documents left empty are dropped (their ids stay used)."""
-    docs = assign_doc_ids(files.select("path", "text"), "path")
+    docs = with_doc_ids(spread(files.select("path", "text")), "path")
     tokens = tokenize_corpus(docs, "text", lowercase)
     return remove_stop_words(tokens, "tokens", stop_word_table(stop_lines)).select("doc_id", "path", "tokens")
 
@@ -149,7 +149,7 @@ def stop_word_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, path, kept``: ids by path and whether the document keeps tokens."""
     files, stop = _inputs(spark, data_dir)
-    docs = assign_doc_ids(files.select("path", "text"), "path")
+    docs = with_doc_ids(spread(files.select("path", "text")), "path")
     tokens = tokenize_corpus(docs, "text")
     kept = remove_stop_words(tokens, "tokens", stop_word_table(stop)).select("doc_id", F.lit(True).alias("kept"))
     return docs.join(kept, "doc_id", "left").select(
@@ -160,7 +160,7 @@ def doc_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, tokens`` of every document, empty ones included."""
     files, _ = _inputs(spark, data_dir)
-    docs = assign_doc_ids(files.select("path", "text"), "path")
+    docs = with_doc_ids(spread(files.select("path", "text")), "path")
     return tokenize_corpus(docs, "text").select("doc_id", "tokens")
 
 

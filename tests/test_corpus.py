@@ -50,3 +50,12 @@ def test_tfidf_formula(spark):
     assert w[(1, 0)] == math.log(4 / 3)
     assert w[(0, 1)] == math.log(4 / 2)
     assert len(w) == 3
+
+
+def test_ids_join_back_to_whole_documents(spark):
+    from quarry.operators.corpus import with_doc_ids
+
+    docs = spark.createDataFrame([("b", "two"), ("a", "one"), ("c", "")], "path string, text string")
+    assert sorted((r.doc_id, r.path, r.text) for r in with_doc_ids(docs).collect()) == [
+        (0, "a", "one"), (1, "b", "two"), (2, "c", "")
+    ]
