@@ -2,7 +2,7 @@
 
 The feature table is one narrow pass over the raw rows: date parts by regular
 expression, tokens and word pairs by array functions, and lexicon scores by
-hash-set lookups, all inside one whole-stage-codegen span with no shuffle.
+hash-set lookups, all in one narrow stage of JVM expressions with no shuffle.
 Reports aggregate with map-side combining, so the hot user (a tenth of all
 rows) costs no more than any other group.
 """
