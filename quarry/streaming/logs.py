@@ -178,12 +178,26 @@ def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return published.where(F.col("batch") == latest).drop("batch")
 
 
-def stream_dedup(df: DataFrame, out_dir: str, checkpoint: str, keys: tuple = ("file", "line_no"), available_now: bool = False) -> StreamingQuery:
+def stream_dedup(
+    df: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    keys: tuple = ("file", "line_no"),
+    available_now: bool = False,
+    max_delay: str | None = None,
+) -> StreamingQuery:
     """Keep the first delivery of every ``keys`` position, across all batches.
 
-    The seen positions live in the state store, so a copy arriving many
-    batches later is still dropped; the output is appended exactly once.
+    Without ``max_delay`` every seen position stays in the state store, so a
+    copy arriving any number of batches later is still dropped. When copies
+    are known to arrive within ``max_delay`` of the first delivery (for
+    example ``"3 days"``), the state is bounded instead: a watermark on
+    ``arrived_at`` lets positions older than that expire. The output is
+    appended exactly once.
     """
-    deduped = df.dropDuplicates(list(keys))
+    if max_delay:
+        deduped = df.withWatermark("arrived_at", max_delay).dropDuplicatesWithinWatermark(list(keys))
+    else:
+        deduped = df.dropDuplicates(list(keys))
     writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now, ROLL_SECONDS).start(out_dir)

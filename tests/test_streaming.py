@@ -90,3 +90,13 @@ def test_plain_text_log_files_stream_into_day_folders(spark, tmp_path):
     back = read_partitioned_sink(spark, out)
     assert sorted(r.line for r in back.collect()) == ['10.0.0.1 - - "GET /a" 200 1', '10.0.0.2 - - "GET /b" 404 2', "junk line"]
     assert all(len(r.day) == 6 for r in back.collect())
+
+
+def test_dedup_with_a_bounded_delay(spark):
+    landing = scratch_path(spark, "t-landing")
+    out, ckpt = scratch_path(spark, "t-dedup-w"), scratch_path(spark, "t-dedup-w-ckpt")
+    rows = made_up_rows(4, 10)
+    deliver(records(spark, rows), landing)
+    deliver(records(spark, rows[:5]), landing)
+    run(stream_dedup(stream_log_lines(spark, landing, max_files=1), out, ckpt, available_now=True, max_delay="3 days"))
+    assert spark.read.parquet(out).count() == 10
