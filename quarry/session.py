@@ -53,14 +53,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    CPU-heavy row work (tokenizing, scoring) on a handful of large input
-    splits would otherwise run on a handful of cores. Inputs that already have
-    enough partitions, as any large table does, are returned untouched, so no
-    shuffle is added at scale.
+    """Spread an input whose partitions would keep at most a quarter of the
+    cores busy.
+
+    CPU-heavy row work (tokenizing, scoring, forest fitting) on a handful of
+    large input splits would otherwise run on a handful of cores. An input
+    with more partitions than that, as any large table has, is returned
+    untouched: a shuffle of the whole input would cost more than the cores it
+    frees.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    n = df.rdd.getNumPartitions()
+    if n * 4 <= cores:
         return df.repartition(cores)
     return df
