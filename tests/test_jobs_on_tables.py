@@ -107,3 +107,12 @@ def test_staff_partition_append_doubles_on_a_second_run(spark, tiny):
     name = insert_partition(chosen, "pa_twice", "State", "PA")
     insert_partition(chosen, name, "State", "PA")
     assert spark.table(name).count() == 2 * chosen.count()
+
+
+def test_command_line_runner_writes_a_job(spark, tiny, tmp_path):
+    from quarry.__main__ import job_of, run
+
+    out = run(spark, "drinks.monthly_series", tiny, str(tmp_path / "series"))
+    assert out.count() == drinks.monthly_series_job(spark, tiny).count()
+    with pytest.raises(ValueError):
+        job_of("drinks")
