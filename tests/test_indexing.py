@@ -23,3 +23,22 @@ def test_keep_seen_categories_drops_unseen_and_null(spark):
     test = spark.createDataFrame([("tcp", "http"), ("tcp", "ftp"), ("icmp", "http"), (None, "http")], "p string, s string")
     kept = sorted(tuple(r) for r in keep_seen_categories(test, train, ["p", "s"]).collect())
     assert kept == [("tcp", "http")]
+
+
+def test_bounded_broadcast_falls_back_to_a_plain_join(spark):
+    from quarry.operators.indexing import bounded_broadcast
+
+    small = spark.createDataFrame([("a",), ("b",)], "k string")
+    big = spark.createDataFrame([("a", 1), ("c", 2)], "k string, v int")
+    for limit in (0, 10):
+        assert [tuple(r) for r in big.join(bounded_broadcast(small, limit), "k").collect()] == [("a", 1)]
+
+
+def test_spread_only_touches_inputs_with_few_partitions(spark):
+    from quarry.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores)
+    assert spread(many) is many
