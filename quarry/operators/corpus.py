@@ -77,9 +77,9 @@ def remove_stop_words(docs: DataFrame, tokens: str, stop: DataFrame, min_len: in
     ``STOP_INLINE_LIMIT`` words; a larger list is applied with an exploded
     anti-join instead.
     """
-    n = stop.count()
-    if n <= STOP_INLINE_LIMIT:
-        words = [r[0] for r in stop.select(word).collect() if r[0] is not None]
+    fetched = stop.select(word).limit(STOP_INLINE_LIMIT + 1).collect()
+    if len(fetched) <= STOP_INLINE_LIMIT:
+        words = [r[0] for r in fetched if r[0] is not None]
         keep = (lambda t: (F.char_length(t) >= min_len) & ~t.isin(*words)) if words else (
             lambda t: F.char_length(t) >= min_len
         )

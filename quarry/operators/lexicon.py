@@ -1,7 +1,7 @@
 """Sentiment word lists: loading with quarantine, and scoring token arrays.
 
 A word list is a lookup table of bounded size. When it is small enough
-(``INLINE_LIMIT`` words, checked by a count before use) its words are inlined
+(``INLINE_LIMIT`` words, proven by fetching at most one row more) its words are inlined
 as hash-set membership tests (``IN`` lists that Catalyst turns into ``INSET``)
 grouped by score, so scoring a token is a few hash probes inside the scan
 stage and no shuffle happens. Larger lists fall back to an explode and
@@ -45,11 +45,12 @@ def load_lexicon(raw: DataFrame, word: str = "word", score: str = "score") -> tu
 def inline_groups(lexicon: DataFrame, key: Column, limit: int = INLINE_LIMIT) -> dict | None:
     """Words grouped by ``key`` (an expression of ``score``), or None when the
     list is too large to inline."""
-    n = lexicon.count()
-    if n > limit:
+    # Fetching one row past the limit proves the size in the same pass.
+    rows = lexicon.select("word", key.alias("_k")).limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
     groups: dict = defaultdict(list)
-    for row in lexicon.select("word", key.alias("_k")).collect():
+    for row in rows:
         if row["_k"] is not None:
             groups[row["_k"]].append(row["word"])
     return dict(groups)
