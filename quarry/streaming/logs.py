@@ -10,6 +10,7 @@ or repeating lines.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,7 @@ LOG_SCHEMA = "file string, line_no bigint, arrived_at timestamp, line string"
 LOG_TYPE = "apache_access_combined"
 ROLL_COUNT = 10000
 ROLL_SECONDS = 600
+COUNTS_SCHEMA = "host string, log_type string, day date, n_lines bigint, n_bytes bigint"
 
 
 def _utc(ts: str | F.Column):
@@ -172,8 +174,11 @@ def stream_daily_counts(enriched: DataFrame, out_dir: str, checkpoint: str, avai
 
 
 def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts published by the latest batch."""
-    published = spark.read.parquet(out_dir)
+    """The counts published by the latest batch (no rows before the first batch)."""
+    try:
+        published = spark.read.parquet(out_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
     latest = published.agg(F.max("batch")).first()[0]
     return published.where(F.col("batch") == latest).drop("batch")
 

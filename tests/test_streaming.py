@@ -100,3 +100,9 @@ def test_dedup_with_a_bounded_delay(spark):
     deliver(records(spark, rows[:5]), landing)
     run(stream_dedup(stream_log_lines(spark, landing, max_files=1), out, ckpt, available_now=True, max_delay="3 days"))
     assert spark.read.parquet(out).count() == 10
+
+
+def test_counts_before_any_batch_are_empty(spark):
+    out = scratch_path(spark, "t-no-counts")
+    empty = read_latest_counts(spark, out)
+    assert empty.count() == 0 and empty.columns == ["host", "log_type", "day", "n_lines", "n_bytes"]
