@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,13 +17,14 @@ from quarry.session import read_table
 #: Texts are worked on in groups of about so many bytes, to bound a task's memory.
 GROUP_BYTES = 2_000_000
 #: Remembered words and chunks are forgotten beyond these numbers; results do not depend on them.
-MAX_WORDS = 600_000
+MAX_WORDS = 900_000
 MAX_CHUNKS = 60_000
 #: A chunk ends where the rolling hash of the last 16 bytes has this many zero bits on top.
 CUT_BITS = 9
 
-#: Latin letters with one plain lower-case form, then full stops or commas: two tokenizer words.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įĹ-ň]+)([.,]*)")
+#: Latin letters with one plain lower-case form; to such tokenizers, marks after them are a word of their own.
+MARKS = string.punctuation.encode()
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įĹ-ň]+")
 
 
 def default_tokenizer() -> str:
@@ -45,14 +47,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        apart = self._ids(["a", "b"])
-        if self._ids(["a b\tb"]) != [apart[0] + 2 * apart[1]]:
-            raise ValueError(f"{path} does not drop white space between words")
+        apart = self._ids(["a", "b", "?!"])
+        if self._ids(["a b\tb?!"]) != [apart[0] + 2 * apart[1] + apart[2]]:
+            raise ValueError(f"{path} does not take words and marks apart and drop white space")
         self.folds_case = self._ids(["A"]) == apart[:1]
         special = [(i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special]
         self.divider = special[-1] if special else None
         self.words: dict[bytes, bytes] = {b"": b""}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -75,27 +77,43 @@ class WordEncoder:
                 found += self._ids(some)
         return found
 
-    def learn(self, words: Iterable[bytes]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         """Encode words not met before; letters and closing marks are looked up apart."""
+        parts, split, fresh = self.parts, [], set()
+        for word in words:
+            letters = word.rstrip(MARKS)
+            marks = word[len(letters) :]
+            if letters.isalpha():  # ASCII letters only
+                letters = letters.lower() if self.folds_case else letters
+            elif PLAIN_WORD.fullmatch(text := letters.decode()):
+                letters = text.lower().encode() if self.folds_case else letters
+            else:
+                letters, marks = word, b""
+            split.append((word, letters, marks))
+            if letters not in parts:
+                fresh.add(letters)
+            if marks not in parts:
+                fresh.add(marks)
+        new = list(fresh)
+        parts.update(zip(new, self._ids_of_many([part.decode() for part in new])))
+        for word, letters, marks in split:
+            self.words[word] = parts[letters] + parts[marks] if marks else parts[letters]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of every text."""
         if len(self.words) > MAX_WORDS:
             self.words = {b"": b""}
         if len(self.parts) > MAX_WORDS:
-            self.parts = {"": b""}
-        split: dict[bytes, tuple[str, str]] = {}
-        for word in set(words).difference(self.words):
-            text = word.decode()
-            plain = PLAIN_WORD.fullmatch(text)
-            letters, marks = plain.groups() if plain else (text, "")
-            split[word] = (letters.lower() if plain and self.folds_case else letters, marks)
-        fresh = list({part for pair in split.values() for part in pair}.difference(self.parts))
-        self.parts.update(zip(fresh, self._ids_of_many(fresh)))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        self.learn(set().union(*split))
-        look_up = self.words.__getitem__
-        return [b"".join(map(look_up, words)) for words in split]
+            self.parts = {b"": b""}
+        rows = [text.split() for text in texts]
+        found = [list(map(self.words.get, words)) for words in rows]
+        new = {word for words, ids in zip(rows, found) for word, x in zip(words, ids) if x is None}
+        self.learn(new)
+        late = self.words.get
+        return [
+            b"".join([late(word) if x is None else x for word, x in zip(words, ids)])
+            for words, ids in zip(rows, found)
+        ]
 
 
 @functools.lru_cache(maxsize=1)
@@ -163,7 +181,7 @@ class ChunkEncoder:
                     inner.append(ids)
                     open_end = tail
             rows.append(([*joins, open_end], [*inner, b""]))
-        self.words.learn(word for joins, _ in rows for word in joins)
+        self.words.learn({word for joins, _ in rows for word in joins}.difference(self.words.words))
         look_up = self.words.words.__getitem__
         return [b"".join(x for pair in zip(map(look_up, joins), inner) for x in pair) for joins, inner in rows]
 
