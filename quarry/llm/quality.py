@@ -123,11 +123,13 @@ def rate_documents(
         (F.col("n_symbols") / per_word).alias("symbol_ratio"),
         (F.col("n_stop_words") / per_word).alias("stop_word_ratio"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("duplicate_line_ratio"),
+        # Always true. Spark moves no filter below a value of this kind, where it
+        # would compute the measures again for every word.
+        (F.spark_partition_id() >= 0).alias("measured"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rated.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & within(thresholds)
-    )
+    kept = F.col("measured") & ~F.col("base_failed") & within(thresholds)
+    return rated.withColumn("base_failed", failed).withColumn("kept", kept).drop("measured")
 
 
 def judge_documents(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
