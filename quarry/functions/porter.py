@@ -26,12 +26,11 @@ _LOWER_ASCII = re.compile(r"^[a-z]+$")
 
 
 def _is_consonant(w: str, i: int) -> bool:
-    c = w[i]
-    if c in "aeiou":
-        return False
-    if c == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
-    return True
+    first = i
+    while first > 0 and w[first] == "y":
+        first -= 1
+    # In a run of y each letter is the opposite of the one before it.
+    return (w[first] not in "aeiou") == ((i - first) % 2 == 0)
 
 
 def _measure(stem: str) -> int:

@@ -19,28 +19,45 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.functions.text import sentences
-from quarry.operators.lexicon import inline_groups, load_lexicon, lookup, vote_class
-from quarry.session import read_table, scratch_path, spread
+from quarry.operators.lexicon import INLINE_LIMIT, inline_groups, load_lexicon, lookup, vote_class
+from quarry.session import checkpointed, read_table, scratch_path, spread
 from quarry.sources.files import read_delimited, read_labelled_text, read_line_corpus, write_labelled_text
 
 CLASSES = 5
 NEUTRAL_PROBS = [0.0, 0.0, 1.0, 0.0, 0.0]
 
 
-def vote_groups(lexicon: DataFrame) -> dict:
-    """Lexicon words grouped by the class their score votes for."""
-    groups = inline_groups(lexicon, vote_class(F.col("score")))
-    if groups is None:
-        raise ValueError("the sentiment lexicon is too large to inline")
-    return groups
-
-
 def sentence_votes(sentence: Column, groups: dict) -> Column:
     """The vote classes of a sentence's lexicon words (space-split, lower-cased)."""
     classes = F.transform(F.split(sentence, " "), lambda t: lookup(F.lower(t), groups))
     return F.filter(classes, lambda c: c.isNotNull())
 
 
+def with_votes(docs: DataFrame, text: str, lexicon: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
+    """Add ``_sentences`` and ``_votes``, per sentence the classes its lexicon words vote for.
+
+    A lexicon of up to ``limit`` words is looked up in place, a longer one by a join.
+    """
+    split = docs.withColumn("_sentences", sentences(text))
+    groups = inline_groups(lexicon, vote_class(F.col("score")), limit)
+    if groups is not None:
+        return split.withColumn("_votes", F.transform("_sentences", lambda s: sentence_votes(s, groups)))
+    # The row key is used on both sides of the join back, so it is fixed by a checkpoint.
+    keyed = checkpointed(split.withColumn("_row", F.monotonically_increasing_id()))
+    words = keyed.select("_row", F.posexplode("_sentences").alias("_at", "_sentence")).select(
+        "_row", "_at", F.explode(F.split("_sentence", " ")).alias("word")
+    )
+    votes = lexicon.select("word", vote_class(F.col("score")).alias("_vote"))
+    per_sentence = (
+        words.withColumn("word", F.lower("word")).join(votes, "word")
+        .groupBy("_row", "_at").agg(F.collect_list("_vote").alias("_found"))
+        .groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("_at", "_found"))).alias("_by_sentence"))
+    )
+    none = F.array().cast("array<int>")
+    found = F.transform("_sentences", lambda s, i: F.coalesce(F.col("_by_sentence")[i], none))
+    return keyed.join(per_sentence, "_row", "left").withColumn("_votes", found).drop("_row", "_by_sentence")
+
+
 def _count_class(votes: Column, cls: int) -> Column:
     return F.size(F.filter(votes, lambda c: c == F.lit(cls)))
 
@@ -88,19 +105,25 @@ def split_sentences(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
 
 
-def score_sentences(docs: DataFrame, key: str, lexicon: DataFrame, text: str = "text") -> DataFrame:
+def score_sentences(
+    docs: DataFrame, key: str, lexicon: DataFrame, text: str = "text", limit: int = INLINE_LIMIT
+) -> DataFrame:
     """``key, position, probs, label`` for every sentence."""
-    groups = vote_groups(lexicon)
-    split = split_sentences(spread(docs), key, text)
-    voted = split.withColumn("_votes", sentence_votes(F.col("sentence"), groups))
-    return voted.select(
-        key, "position",
+    votes = with_votes(spread(docs), text, lexicon, limit).select(key, F.posexplode("_votes").alias("position", "_votes"))
+    return votes.select(
+        key, F.col("position").cast("int"),
         probs_of_votes(F.col("_votes")).alias("probs"),
         label_of_votes(F.col("_votes")).alias("label"),
     )
 
 
-def document_sentiment(docs: DataFrame, lexicon: DataFrame, text: str = "text", by: list[str] | None = None) -> DataFrame:
+def document_sentiment(
+    docs: DataFrame,
+    lexicon: DataFrame,
+    text: str = "text",
+    by: list[str] | None = None,
+    limit: int = INLINE_LIMIT,
+) -> DataFrame:
     """``[by...], text, n_sentences, n_positive, n_negative, sentiment``.
 
     Documents are grouped by exact text (within ``by``), so copies collapse
@@ -108,9 +131,7 @@ def document_sentiment(docs: DataFrame, lexicon: DataFrame, text: str = "text",
     negative sentences; ties and all-neutral documents are NEGATIVE, and no
     document is NEUTRAL.
     """
-    groups = vote_groups(lexicon)
-    votes = F.transform(sentences(text), lambda s: sentence_votes(s, groups))
-    voted = spread(docs).select(*(by or []), F.col(text).alias("text"), votes.alias("_votes"))
+    voted = with_votes(spread(docs), text, lexicon, limit).select(*(by or []), F.col(text).alias("text"), "_votes")
     labels = F.transform("_votes", lambda v: label_of_votes(v))
     per_line = voted.select(*(by or []), "text", labels.alias("_labels")).where(F.size("_labels") > 0)
     counted = per_line.select(
@@ -128,12 +149,15 @@ def document_sentiment(docs: DataFrame, lexicon: DataFrame, text: str = "text",
 
 
 def error_rates(docs: DataFrame, lexicon: DataFrame, corpus: str = "corpus", expected: dict | None = None) -> DataFrame:
-    """``corpus, expected, n_docs, n_errors, error_rate`` per labelled corpus."""
+    """``corpus, expected, n_docs, n_errors, error_rate`` per labelled corpus.
+
+    A corpus without documents has a count of 0 and no rate.
+    """
     expected = expected or {"positive": "POSITIVE", "negative": "NEGATIVE"}
-    exp_col = F.create_map(*[F.lit(x) for kv in expected.items() for x in kv])[F.col(corpus)]
+    corpora = docs.sparkSession.createDataFrame(list(expected.items()), f"`{corpus}` string, expected string")
     labelled = document_sentiment(docs.where(F.col(corpus).isin(*expected)), lexicon, by=[corpus])
-    per_corpus = labelled.withColumn("expected", exp_col).groupBy(corpus, "expected").agg(
-        F.count(F.lit(1)).alias("n_docs"),
+    per_corpus = corpora.join(labelled, corpus, "left").groupBy(corpus, "expected").agg(
+        F.count("sentiment").alias("n_docs"),
         F.count_if(F.col("sentiment") != F.col("expected")).alias("n_errors"),
     )
     return per_corpus.select(

@@ -40,7 +40,7 @@ def parse_delimited(lines: DataFrame, headers: list[str], sep: str = ",") -> tup
     """
     fields = F.split(F.col("line"), sep, -1)
     body = lines.where(~F.col("line").isin(*headers) & (F.col("line") != ""))
-    ident = F.when(fields[0].rlike("^[0-9]+$"), fields[0].try_cast("bigint"))
+    ident = F.when(fields[0].rlike(r"\A[0-9]+\z"), fields[0].try_cast("bigint"))
     tagged = body.select(
         "path", "line_no", "line",
         ident.alias("EmployeeID"),
@@ -65,10 +65,15 @@ def parse_json_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "path", "line_no", "line",
         F.from_json("line", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"),
     )
-    is_object = F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.ltrim(F.col("line")).startswith("{")
+    # Strict JSON: one object with quoted names and nothing after it.
+    whole = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
+    strict = F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")).startswith("OBJECT")
+    strict = strict & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    is_object = F.coalesce(strict, F.lit(False)) & F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.ltrim(F.col("line")).startswith("{")
     ident = F.col("j.EmployeeID")
+    number = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$.EmployeeID", "variant")) == "BIGINT"
     rows = parsed.where(is_object).select(
-        F.when(ident.rlike("^[0-9]+$"), ident.try_cast("bigint")).alias("EmployeeID"),
+        F.when(number | ident.rlike(r"\A[0-9]+\z"), ident.try_cast("bigint")).alias("EmployeeID"),
         *[F.col(f"j.{c}").alias(c) for c in JSON_FIELDS[1:]],
     )
     quarantine = parsed.where(~is_object).select("path", "line_no", "line", F.lit("not a JSON object").alias("reason"))

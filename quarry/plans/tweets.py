@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.text import date_parts, tweet_tokens, with_ngrams
@@ -203,19 +203,16 @@ def time_indexes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_entries(vector_col: str, prefix: str) -> list:
     """Indices and values of an ML vector column as arrays, read through the
     vector's struct form (no Python, no dense expansion)."""
-    schema = "v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), schema)
-    return [
-        parsed["v"]["indices"].alias(f"{prefix}_indices"),
-        parsed["v"]["values"].alias(f"{prefix}_values"),
-    ]
+    parts = F.unwrap_udt(F.col(vector_col))
+    return [parts["indices"].alias(f"{prefix}_indices"), parts["values"].alias(f"{prefix}_values")]
 
 
 def hashed_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, bucket, tf, tfidf`` over 5,000 MurmurHash3 buckets, IDF with a
     minimum document frequency of 50."""
     feats = features_of(spark, data_dir, view=None).select("id", "words")
-    hashed = checkpointed(HashingTF(inputCol="words", outputCol="tf_vec", numFeatures=NUM_BUCKETS).transform(feats))
+    hashing = HashingTF(inputCol="words", outputCol="tf_vec", numFeatures=NUM_BUCKETS)
+    hashed = checkpointed(hashing.transform(feats).select("id", "tf_vec"))
     weighted = IDF(inputCol="tf_vec", outputCol="tfidf_vec", minDocFreq=MIN_DOC_FREQ).fit(hashed).transform(hashed)
     entries = weighted.select("id", *sparse_entries("tf_vec", "tf"), *sparse_entries("tfidf_vec", "w"))
     zipped = entries.select("id", F.explode(F.arrays_zip("tf_indices", "tf_values", "w_values")).alias("e"))
@@ -257,10 +254,14 @@ def classify_tweets(
             stringOrderType="frequencyDesc",
         ),
         StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc"),
+        # As plain numbers, so that more values than bins are no error.
+        SQLTransformer(
+            statement="SELECT *, " + ", ".join(f"{c}_idx + 0 AS {c}_no" for c in time_cols) + " FROM __THIS__"
+        ),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq),
         VectorAssembler(
-            inputCols=[f"{c}_idx" for c in time_cols] + ["tfidf", "pscore", "nscore"],
+            inputCols=[f"{c}_no" for c in time_cols] + ["tfidf", "pscore", "nscore"],
             outputCol="features",
         ),
         RandomForestClassifier(

@@ -108,7 +108,7 @@ def stream_partitioned_sink(
 
 def read_partitioned_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     """``log_type, day, line`` read back from a partitioned text sink, day as text."""
-    return spark.read.schema("value string, log_type string, day string").text(out_dir).select(
+    return spark.read.schema("value string, log_type string, day string").text(out_dir, lineSep="\n").select(
         "log_type", "day", F.col("value").alias("line")
     )
 
@@ -147,8 +147,8 @@ def stream_fan_out(
 
 def read_fan_out(spark: SparkSession, archive_dir: str, partitioned_dir: str) -> DataFrame:
     """``sink, line`` from both fan-out sinks."""
-    archive = spark.read.schema("value string, batch bigint").text(archive_dir)
-    partitioned = spark.read.schema("value string, batch bigint, log_type string, day string").text(partitioned_dir)
+    archive = spark.read.schema("value string, batch bigint").text(archive_dir, lineSep="\n")
+    partitioned = spark.read.schema("value string, batch bigint, log_type string, day string").text(partitioned_dir, lineSep="\n")
     return archive.select(F.lit("archive").alias("sink"), F.col("value").alias("line")).unionByName(
         partitioned.select(F.lit("partitioned").alias("sink"), F.col("value").alias("line"))
     )
