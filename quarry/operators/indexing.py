@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window, functions as F
 
 
@@ -75,3 +76,13 @@ def keep_seen_categories(test: DataFrame, train: DataFrame, columns: list[str])
     for c in columns:
         kept = kept.join(seen_values(train, c), on=c, how="left_semi")
     return kept.select(*test.columns)
+
+
+def for_new_rows(model: PipelineModel, label_index: str) -> tuple[PipelineModel, list[str]]:
+    """A fitted pipeline without the stage that indexes the label, and the label names.
+
+    New rows have no label to index; the names turn predictions back into classes.
+    """
+    is_label = [s.hasParam("outputCol") and s.isSet("outputCol") and s.getOutputCol() == label_index for s in model.stages]
+    rest = PipelineModel([s for s, skip in zip(model.stages, is_label) if not skip])
+    return rest, list(model.stages[is_label.index(True)].labels)

@@ -30,13 +30,16 @@ FIELDS = ["EmployeeID", "FirstName", "Title", "State", "Laptop"]
 JSON_FIELDS = ["EmployeeID", "FirstName", "Laptop", "State", "Title"]
 
 
-def parse_delimited(lines: DataFrame, headers: list[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
+def parse_delimited(
+    lines: DataFrame, headers: list[str], sep: str = ",", kept: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Typed employee rows and quarantined lines from delimited lines.
 
     Every line equal to a header and every empty line is removed wherever it
     stands. A line is valid with exactly five fields (split on every ``sep``,
     no trimming, no quote handling) and a first field of digits within 64-bit
-    range. Returns ``(rows, quarantine(path, line_no, line, reason))``.
+    range. Returns ``(rows, quarantine(path, line_no, line, reason))``; rows
+    begin with the columns ``kept`` of ``lines``.
     """
     fields = F.split(F.col("line"), sep, -1)
     body = lines.where(~F.col("line").isin(*headers) & (F.col("line") != ""))
@@ -49,12 +52,12 @@ def parse_delimited(lines: DataFrame, headers: list[str], sep: str = ",") -> tup
         .when(ident.isNull(), F.lit("employee id"))
         .alias("reason"),
     )
-    rows = tagged.where(F.col("reason").isNull()).select(*FIELDS)
+    rows = tagged.where(F.col("reason").isNull()).select(*kept, *FIELDS)
     quarantine = tagged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
     return rows, quarantine
 
 
-def parse_json_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_json_lines(lines: DataFrame, kept: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed rows (columns in name order) and quarantined lines from JSON lines.
 
     A missing key or JSON null gives NULL. ``EmployeeID`` is kept when it is
@@ -73,6 +76,7 @@ def parse_json_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ident = F.col("j.EmployeeID")
     number = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$.EmployeeID", "variant")) == "BIGINT"
     rows = parsed.where(is_object).select(
+        *kept,
         F.when(number | ident.rlike(r"\A[0-9]+\z"), ident.try_cast("bigint")).alias("EmployeeID"),
         *[F.col(f"j.{c}").alias(c) for c in JSON_FIELDS[1:]],
     )
@@ -112,6 +116,29 @@ def import_csv_folder(spark: SparkSession, folder: str, table: str = "employees"
     return import_csv_lines(read_numbered_lines(spark, folder, recursive=True), table)
 
 
+def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:
+    """Replace an employee table by one delivery of ``.csv``, ``.txt`` and ``.json`` lines.
+
+    Rows keep their path and line number; the Preference column of ``.txt``
+    files lands in Laptop. All other lines are quarantined with a reason,
+    JSON objects without a plain number as EmployeeID among them. Returns the table.
+    """
+    place = ("path", "line_no")
+    delimited = F.col("path").endswith(".csv") | F.col("path").endswith(".txt")
+    rows, bad = parse_delimited(lines.where(delimited), [CSV_HEADER, MORE_NAMES_HEADER], kept=place)
+    objects, no_objects = parse_json_lines(_of_kind(lines, ".json"), kept=(*place, "line"))
+    # A minus sign makes no plain number, not even before a zero.
+    plain = F.col("EmployeeID").isNotNull() & ~F.col("line").rlike(r'"EmployeeID"\s*:\s*-')
+    reason = F.lit("employee id").alias("reason")
+    quarantine = bad.union(no_objects).union(objects.where(~plain).select(*place, "line", reason)).union(
+        lines.where(~delimited & ~F.col("path").endswith(".json")).select(*place, "line", F.lit("file kind"))
+    )
+    loaded = rows.unionByName(objects.where(plain).drop("line"))
+    full = overwrite_table(loaded, table, fmt="orc")
+    write_table(quarantine, f"{table.split('.')[-1]}_quarantine", fmt="parquet")
+    return lines.sparkSession.table(full)
+
+
 def append_more_names(lines: DataFrame, table: str) -> DataFrame:
     """Append valid ``.txt`` lines to an existing employee table by position
     (their Preference column lands in Laptop). Returns the table."""
@@ -181,6 +208,11 @@ def more_names_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_more_names(lines, qualified(spark, table))
 
 
+def drop_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One delivery of employee files of all kinds in one table."""
+    return import_drop(read_table(spark, data_dir, "staff_drop_lines"))
+
+
 def record_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose records disagree across import files."""
     return record_conflicts(more_names_append_job(spark, data_dir))
@@ -239,3 +271,18 @@ SELECT CASE WHEN json_type(line, '$.EmployeeID') IN ('UBIGINT', 'BIGINT')
        json_extract_string(line, '$.Title') AS Title
 FROM staff_files
 WHERE path LIKE '%.json' AND trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'"""
+
+DROP_IMPORT_SQL = """
+WITH f AS (
+  SELECT *, string_split(line, ',') AS f FROM staff_drop_lines WHERE path LIKE '%.csv' OR path LIKE '%.txt'
+),
+j AS (
+  SELECT path, line_no, line, json_extract(line, '$.EmployeeID')::VARCHAR AS id
+  FROM staff_drop_lines WHERE path LIKE '%.json' AND json_valid(line) AND json_type(line) = 'OBJECT'
+)
+SELECT path, line_no, TRY_CAST(f[1] AS BIGINT) AS EmployeeID, f[2] AS FirstName, f[3] AS Title, f[4] AS State, f[5] AS Laptop
+FROM f WHERE len(f) = 5 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+UNION ALL
+SELECT path, line_no, TRY_CAST(trim(id, '"') AS BIGINT), json_extract_string(line, '$.FirstName'),
+       json_extract_string(line, '$.Title'), json_extract_string(line, '$.State'), json_extract_string(line, '$.Laptop')
+FROM j WHERE regexp_full_match(id, '[0-9]+|"[0-9]+"') AND TRY_CAST(trim(id, '"') AS BIGINT) IS NOT NULL"""

@@ -9,13 +9,15 @@ rows) costs no more than any other group.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quarry.functions.access_log import MONTHS
 from quarry.functions.text import date_parts, tweet_tokens, with_ngrams
-from quarry.operators.indexing import category_index_table, key_in_train
+from quarry.operators.indexing import category_index_table, for_new_rows, key_in_train
 from quarry.operators.lexicon import lexicon_scores, load_lexicon
 from quarry.operators.metrics import binary_metrics
 from quarry.session import checkpointed, read_table, scratch_path, spread
@@ -38,19 +40,24 @@ def polarity_label(df: DataFrame, col: str = "polarity") -> DataFrame:
 def tweet_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The feature table ``id, user, hour, dayofweek, month, words, sentiment,
     pscore, nscore``: one row per labelled tweet, repeats kept."""
+    return model_inputs(polarity_label(spread(tweets)), lexicon, "sentiment")
+
+
+def model_inputs(tweets: DataFrame, lexicon: DataFrame, *kept: str) -> DataFrame:
+    """Time parts, words with pairs and lexicon scores of every tweet, with the columns ``kept``."""
     parts = date_parts("date")
-    labelled = polarity_label(spread(tweets)).select(
+    tokens = tweets.select(
         "id",
         "user",
         parts["hour"].alias("hour"),
         parts["dayofweek"].alias("dayofweek"),
         parts["month"].alias("month"),
         tweet_tokens("text").alias("tokens"),
-        "sentiment",
+        *kept,
     )
     # Tokens are their own column so the pair builder reads them, not the text.
-    with_words = labelled.select(
-        "id", "user", "hour", "dayofweek", "month", with_ngrams("tokens", 2).alias("words"), "sentiment"
+    with_words = tokens.select(
+        "id", "user", "hour", "dayofweek", "month", with_ngrams("tokens", 2).alias("words"), *kept
     )
     return lexicon_scores(with_words, "words", lexicon)
 
@@ -293,6 +300,85 @@ def classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_tweets(feats, model_path=scratch_path(spark, "tweet-forest"))
 
 
+def score_tweets(tweets: DataFrame, lexicon: DataFrame, model_path: str) -> DataFrame:
+    """``id, prediction, p_pos`` of new tweets by the model kept at ``model_path``.
+
+    Every row is scored, neutral and unlabelled ones too; polarity is not read.
+    """
+    model, labels = for_new_rows(PipelineModel.load(model_path), "label")
+    scored = model.transform(model_inputs(spread(tweets.drop("polarity")), lexicon))
+    p_pos = vector_to_array("probability")[labels.index("Pos")] if "Pos" in labels else F.lit(0.0)
+    return scored.select("id", F.when(p_pos > 0.5, "Pos").otherwise("Neg").alias("prediction"), p_pos.alias("p_pos"))
+
+
+def new_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and keep the tweet model, then load it to label the newly arrived tweets."""
+    path = scratch_path(spark, "tweet-forest")
+    classify_tweets(features_of(spark, data_dir, view=None), model_path=path)
+    return score_tweets(read_table(spark, data_dir, "tweet_new_rows"), _lexicon(spark, data_dir), path)
+
+
+def hashtag_trends(tweets: DataFrame) -> DataFrame:
+    """``week, hashtag, n_rows, n_pos, n_neg``: rows with each hashtag per week from Monday.
+
+    Hashtags are in lower case and hold a letter; those inside links do not
+    count. Rows whose date is missing or in no known form are left out.
+    """
+    clock = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    long_form = rf"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d\d) {clock} [A-Z]+ (\d{{4}})\z"
+    written = F.regexp_extract("date", long_form, 1)
+    month = F.lpad(((F.instr(F.lit(MONTHS), written) + 2) / 3).cast("int").cast("string"), 2, "0")
+    day = F.when(
+        written != "",
+        F.concat_ws("-", F.regexp_extract("date", long_form, 3), month, F.regexp_extract("date", long_form, 2)),
+    ).otherwise(F.regexp_extract("date", rf"\A(\d{{4}}-\d\d-\d\d)T{clock}Z\z", 1))
+    text = F.regexp_replace("text", r"(?<!\S)(?i:http)\S*", "")
+    tags = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\p{Nd}_&])#([\p{L}\p{Nd}_]+)"), F.lit(1))
+    named = F.array_distinct(F.transform(F.filter(tags, lambda t: t.rlike(r"\p{L}")), F.lower))
+    dated = tweets.select(F.trunc(day.try_cast("date"), "week").alias("week"), "polarity", F.explode(named).alias("hashtag"))
+    return dated.where("week IS NOT NULL").groupBy("week", "hashtag").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("polarity") == 4).alias("n_pos"),
+        F.count_if(~F.col("polarity").isin(2, 4)).alias("n_neg"),
+    )
+
+
+def hashtag_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly hashtag counts over all tweets, old and new."""
+    new = read_table(spark, data_dir, "tweet_new_rows")
+    return hashtag_trends(_tweets(spark, data_dir).unionByName(new))
+
+
+def label_agreement(features: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Whether each lexicon word's score fits the labels of the tweets that hold it.
+
+    ``word, score, n_pos, n_neg, pos_share, agrees``: a positive word agrees if
+    its share of positive tweets is above that of all tweets, a negative one if
+    it is below; words that score 0 or never occur have no verdict.
+    """
+    total = features.agg(F.count_if(F.col("sentiment") == "Pos").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    words = features.select("sentiment", F.explode(F.array_distinct("words")).alias("word"))
+    counts = words.join(lexicon.select("word"), "word").groupBy("word").agg(
+        F.count_if(F.col("sentiment") == "Pos").alias("n_pos"), F.count_if(F.col("sentiment") == "Neg").alias("n_neg")
+    )
+    held = F.col("n_pos") + F.col("n_neg")
+    # Fractions are compared by cross products of whole numbers.
+    own = F.col("n_pos").cast("decimal(19,0)") * F.lit(total["n"]).cast("decimal(19,0)")
+    usual = held.cast("decimal(19,0)") * F.lit(total["pos"]).cast("decimal(19,0)")
+    fits = ((F.col("score") > 0) & (own > usual)) | ((F.col("score") < 0) & (own < usual))
+    known = lexicon.join(counts, "word", "left").fillna(0, ["n_pos", "n_neg"])
+    return known.select(
+        "word", "score", "n_pos", "n_neg",
+        F.when(held > 0, F.col("n_pos") / held).alias("pos_share"),
+        F.when((held > 0) & (F.col("score") != 0), fits).alias("agrees"),
+    )
+
+
+def label_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment word list checked against the labelled tweets."""
+    return label_agreement(features_of(spark, data_dir, view=None), _lexicon(spark, data_dir))
+
+
 def classify_tweet_files(
     spark: SparkSession,
     csv_dir: str,
@@ -436,3 +522,33 @@ SELECT term, CAST(COUNT(*) AS BIGINT) AS n FROM t WHERE term <> ''
 GROUP BY term ORDER BY n DESC, term LIMIT 100"""
 
 TWEETS_TO_ORC_SQL = 'SELECT polarity, id, date, query, "user", text FROM tweet_rows'
+
+LABEL_AGREEMENT_SQL = _FEATURES_CTE + """,
+t AS (SELECT COUNT(*) FILTER (WHERE sentiment = 'Pos') AS p, COUNT(*) AS n FROM features),
+held AS (SELECT unnest(list_distinct(words)) AS word, sentiment FROM features),
+c AS (SELECT word, l.score, COUNT(*) FILTER (WHERE sentiment = 'Pos') AS pos, COUNT(*) FILTER (WHERE sentiment = 'Neg') AS neg
+      FROM lexicon l LEFT JOIN held USING (word) GROUP BY ALL)
+SELECT word, CAST(score AS INTEGER) AS score, CAST(pos AS BIGINT) AS n_pos, CAST(neg AS BIGINT) AS n_neg,
+       pos / NULLIF(pos + neg, 0) AS pos_share,
+       CASE WHEN score <> 0 AND pos + neg > 0 THEN sign(score) * sign(pos::HUGEINT * n - p::HUGEINT * (pos + neg)) > 0 END AS agrees
+FROM c, t"""
+
+HASHTAG_TRENDS_SQL = r"""
+WITH t AS (SELECT polarity, date, text FROM tweet_rows UNION ALL SELECT polarity, date, text FROM tweet_new_rows),
+d AS (
+  SELECT polarity, COALESCE(
+           try_strptime(regexp_extract(date, '^[A-Z][a-z][a-z] ([A-Z][a-z][a-z] \d\d) \d\d:\d\d:\d\d [A-Z]+ \d{4}$', 1) || right(date, 5), '%b %d %Y'),
+           try_strptime(date, '%Y-%m-%dT%H:%M:%SZ')) AS day,
+         regexp_replace(text, '(^|\s)(?i:http)\S*', '\1', 'g') AS text
+  FROM t
+),
+tags AS (
+  SELECT polarity, day, unnest(list_distinct(list_transform(list_filter(
+           regexp_extract_all(text, '(^|[^\pL\p{Nd}_&])#([\pL\p{Nd}_]+)', 2),
+           lambda x: regexp_matches(x, '\pL')), lambda x: lower(x)))) AS hashtag
+  FROM d WHERE day IS NOT NULL
+)
+SELECT CAST(date_trunc('week', day) AS DATE) AS week, hashtag, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE polarity = 4) AS BIGINT) AS n_pos,
+       CAST(COUNT(*) FILTER (WHERE polarity NOT IN (2, 4)) AS BIGINT) AS n_neg
+FROM tags GROUP BY 1, 2"""

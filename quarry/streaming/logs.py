@@ -10,18 +10,33 @@ or repeating lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.access_log import with_request
+
 LOG_SCHEMA = "file string, line_no bigint, arrived_at timestamp, line string"
 LOG_TYPE = "apache_access_combined"
 ROLL_COUNT = 10000
 ROLL_SECONDS = 600
 COUNTS_SCHEMA = "host string, log_type string, day date, n_lines bigint, n_bytes bigint"
-
-
-def _utc(ts: str | F.Column):
+VISITS_SCHEMA = (
+    "client string, started_at timestamp, ended_at timestamp, n_requests bigint, n_errors bigint, n_bytes bigint"
+)
+# State that grows with the input lies on local disk, not on the heap, and
+# sessions of one client are merged before they are shuffled.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+
+def utc(ts: str | F.Column):
+    """A timestamp as its UTC wall time, whatever the session time zone."""
     spark = SparkSession.getActiveSession()
     tz = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
     return F.to_utc_timestamp(F.col(ts) if isinstance(ts, str) else ts, tz)
@@ -38,7 +53,7 @@ def stream_text_logs(spark: SparkSession, landing_dir: str, max_files: int = 4)
     ``max_files`` new files per micro-batch: ``file, line_no, arrived_at,
     line``. A file's arrival is its modification time; plain text carries no
     line numbers, so ``line_no`` is NULL."""
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(landing_dir)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).option("lineSep", "\n").text(landing_dir)
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.lit(None).cast("bigint").alias("line_no"),
@@ -67,6 +82,18 @@ def _trigger(writer, available_now: bool, seconds: int):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
 
 
+def start_with_large_state(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query under ``LARGE_STATE``; a running query keeps the settings it started with."""
+    before = {name: spark.conf.get(name, None) for name in LARGE_STATE}
+    for name, value in LARGE_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        return start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def write_enriched(enriched: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append enriched records to Parquet files (exactly once through the sink log)."""
     writer = enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -78,7 +105,7 @@ def day_folders(enriched: DataFrame) -> DataFrame:
     return enriched.select(
         F.col("line").alias("value"),
         "log_type",
-        F.date_format(_utc("ingest_ts"), "yyMMdd").alias("day"),
+        F.date_format(utc("ingest_ts"), "yyMMdd").alias("day"),
     )
 
 
@@ -161,7 +188,7 @@ def stream_daily_counts(enriched: DataFrame, out_dir: str, checkpoint: str, avai
     updated incrementally; after each batch the complete, small result table
     replaces a folder named by the batch id.
     """
-    counts = enriched.groupBy("host", "log_type", F.to_date(_utc("ingest_ts")).alias("day")).agg(
+    counts = enriched.groupBy("host", "log_type", F.to_date(utc("ingest_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.octet_length("line")).cast("bigint").alias("n_bytes"),
     )
@@ -173,16 +200,46 @@ def stream_daily_counts(enriched: DataFrame, out_dir: str, checkpoint: str, avai
     return _trigger(writer, available_now, ROLL_SECONDS).start()
 
 
-def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts published by the latest batch (no rows before the first batch)."""
+def read_latest_counts(spark: SparkSession, out_dir: str, schema: str = COUNTS_SCHEMA) -> DataFrame:
+    """The table published by the latest batch (no rows before the first batch)."""
     try:
         published = spark.read.parquet(out_dir)
     except AnalysisException:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
+        return spark.createDataFrame([], schema)
     latest = published.agg(F.max("batch")).first()[0]
     return published.where(F.col("batch") == latest).drop("batch")
 
 
+def stream_visits(
+    lines: DataFrame, out_dir: str, checkpoint: str, gap_seconds: int = 1800, available_now: bool = False
+) -> StreamingQuery:
+    """Group each client's requests into visits without a pause of more than ``gap_seconds``.
+
+    ``lines`` (line) may arrive in any order and any time later: all visits
+    stay in the checkpointed state, where a late request can still join two of
+    them. After each batch the visits so far replace a folder named by the
+    batch id. Lines that are no well-formed requests are left out.
+    """
+    requests = with_request(lines).where("request IS NOT NULL").select("request.*")
+    # Log times are whole seconds, so half a second more lets a pause of exactly the gap join.
+    window = F.session_window("at", f"{gap_seconds} seconds 500 milliseconds")
+    visits = requests.groupBy("client", window).agg(
+        F.min("at").alias("started_at"),
+        F.max("at").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("status") >= 500).alias("n_errors"),
+        F.sum("bytes").alias("n_bytes"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.drop("session_window").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    writer = visits.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return start_with_large_state(
+        lines.sparkSession, lambda: _trigger(writer, available_now, ROLL_SECONDS).start()
+    )
+
+
 def stream_dedup(
     df: DataFrame,
     out_dir: str,
@@ -205,4 +262,6 @@ def stream_dedup(
     else:
         deduped = df.dropDuplicates(list(keys))
     writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, ROLL_SECONDS).start(out_dir)
+    return start_with_large_state(
+        df.sparkSession, lambda: _trigger(writer, available_now, ROLL_SECONDS).start(out_dir)
+    )
