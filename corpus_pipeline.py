@@ -40,9 +40,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """The document with the smallest id of each near-duplicate group.
+
+    Repeated rows count once. Documents without id cannot be told from others of
+    their group and stay, unless their texts are equal.
+    """
+    groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("component_id").alias("first"))
+    copies = groups.where("first < doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ DICTIONARY_SIZE = 300
 
 
 class SecretModel(NamedTuple):
-    """What a fit leaves: transition scores, dictionary pattern and forest."""
+    """What a fit leaves: transition scores, dictionary pattern and forest, if there was one to fit."""
 
     transitions: list[float]
     dictionary: str
-    forest: PipelineModel
+    forest: PipelineModel | None
 
 
 def findings(texts: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def fit_secret_model(labelled: DataFrame, max_rows: int = 20_000, seed: int = 7)
     """Fit on labelled findings: the columns of ``findings`` and ``label``, 1 for true secrets.
 
     At most ``max_rows`` rows, chosen by a hash of their content, are used.
-    Ordinary language is learned from the words next to the findings.
+    Ordinary language is learned from the words next to the findings. Without
+    rows of both labels there is nothing to tell apart and no forest.
     """
     order = F.xxhash64("candidate", "doc_id", "position")
     rows = checkpointed(labelled.where("label IS NOT NULL").orderBy(order).limit(max_rows))
@@ -104,6 +105,8 @@ def fit_secret_model(labelled: DataFrame, max_rows: int = 20_000, seed: int = 7)
     common = words.where(F.col("word").rlike(r"\A\p{L}{3,}\z")).groupBy("word").count()
     listed = [r["word"] for r in common.orderBy(F.desc("count"), "word").limit(DICTIONARY_SIZE).collect()]
     dictionary = "|".join(sorted(listed, key=lambda w: (-len(w), w))) or r"\z"
+    if rows.select("label").distinct().count() < 2:
+        return SecretModel(transitions, dictionary, None)
     stages = [
         HashingTF(inputCol="path_parts", outputCol="path_vector", numFeatures=32, binary=True),
         HashingTF(inputCol="neighbours", outputCol="neighbour_vector", numFeatures=256, binary=True),
@@ -124,8 +127,12 @@ def scan_for_secrets(texts: DataFrame, model: SecretModel) -> DataFrame:
 
     Columns: doc_id, position, candidate, score (share of the forest's votes
     for a secret) and secret. False findings stay in the result with secret
-    false. Other columns of ``texts`` are ignored.
+    false. A model without forest clears no finding: all count as secrets, with
+    a null score. Other columns of ``texts`` are ignored.
     """
+    if model.forest is None:
+        unjudged = {"score": F.lit(None).cast("double"), "secret": F.lit(True)}
+        return findings(texts).select("doc_id", "position", "candidate", *[v.alias(c) for c, v in unjudged.items()])
     measured = with_measures(findings(texts), model.transitions, model.dictionary)
     judged = model.forest.transform(measured)
     score = vector_to_array("odds")[1]

@@ -76,6 +76,16 @@ def test_secret_model_on_held_out_findings(spark):
     assert judged.where("secret <> true_secret").count() <= 4
 
 
+def test_secret_scan_without_labels_of_both_kinds(spark):
+    rows = [(1, None, "commit " + 40 * "a"), (2, "x", None)]  # a made-up revision
+    texts = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = secrets.findings(texts)
+    for labelled in (found.selectExpr("*", "0D AS label"), found.selectExpr("*", "CAST(NULL AS double) AS label")):
+        model = secrets.fit_secret_model(labelled)
+        assert [tuple(r) for r in secrets.scan_for_secrets(texts, model).collect()] == [(1, 1, 40 * "a", None, True)]
+        assert secrets.scan_for_secrets(texts.limit(0), model).count() == 0
+
+
 def test_url_rules_and_list(spark):
     pages = [
         (1, "http://a.example.org/es/1"), (2, "https://example.org/en/12?x"), (3, "http://EXAMPLE.org/en/2"),
