@@ -69,9 +69,11 @@ def tokenize_corpus(docs: DataFrame, text: str = "text", lowercase: bool = False
     return docs.withColumn("tokens", class_tokens(source))
 
 
-def remove_stop_words(docs: DataFrame, tokens: str, stop: DataFrame, min_len: int = 3, word: str = "word") -> DataFrame:
+def remove_stop_words(
+    docs: DataFrame, tokens: str, stop: DataFrame, min_len: int = 3, word: str = "word", keep_empty: bool = False
+) -> DataFrame:
     """Drop tokens shorter than ``min_len`` and stop words (case-sensitive),
-    then documents left without tokens.
+    then documents left without tokens unless ``keep_empty``.
 
     The stop list is inlined as a hash-set test when it has at most
     ``STOP_INLINE_LIMIT`` words; a larger list is applied with an exploded
@@ -84,7 +86,7 @@ def remove_stop_words(docs: DataFrame, tokens: str, stop: DataFrame, min_len: in
             lambda t: F.char_length(t) >= min_len
         )
         filtered = docs.withColumn(tokens, F.filter(F.col(tokens), keep))
-        return filtered.where(F.size(tokens) > 0)
+        return filtered if keep_empty else filtered.where(F.size(tokens) > 0)
     keyed = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
     exploded = keyed.select("_row", F.posexplode(tokens).alias("_pos", "_tok")).where(
         F.char_length("_tok") >= min_len
@@ -93,7 +95,8 @@ def remove_stop_words(docs: DataFrame, tokens: str, stop: DataFrame, min_len: in
     regrouped = kept.groupBy("_row").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias(tokens)
     )
-    return keyed.drop(tokens).join(regrouped, "_row").drop("_row")
+    joined = keyed.drop(tokens).join(regrouped, "_row", "left" if keep_empty else "inner").drop("_row")
+    return joined.withColumn(tokens, F.coalesce(tokens, F.array().cast("array<string>")))
 
 
 def stem_corpus(docs: DataFrame, tokens: str = "tokens", out: str = "terms") -> DataFrame:

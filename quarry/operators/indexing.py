@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window, functions as F
 
+from quarry.session import checkpointed
+
 
 def category_index_table(df: DataFrame, columns: list[str]) -> DataFrame:
     """``column, value, idx, n`` for every distinct non-NULL value of each column.
@@ -59,9 +61,20 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def seen_values(train: DataFrame, column: str) -> DataFrame:
-    """The distinct non-NULL values of ``column`` among the training rows."""
-    return bounded_broadcast(train.where(F.col(column).isNotNull()).select(column).distinct())
+def seen_values(train: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
+    """The distinct non-NULL values of each column among the training rows.
+
+    All columns are collected in one pass and kept, so counting and joining
+    them reads the training rows no second time.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    pairs = checkpointed(train.select(F.inline(cells)).where("value IS NOT NULL").distinct())
+    return {
+        c: bounded_broadcast(
+            pairs.where(F.col("column") == c).select(F.col("value").cast(train.schema[c].dataType).alias(c))
+        )
+        for c in columns
+    }
 
 
 def keep_seen_categories(test: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:
@@ -73,8 +86,8 @@ def keep_seen_categories(test: DataFrame, train: DataFrame, columns: list[str])
     category (a third of all rows) never lands in one shuffle task.
     """
     kept = test
-    for c in columns:
-        kept = kept.join(seen_values(train, c), on=c, how="left_semi")
+    for c, seen in seen_values(train, columns).items():
+        kept = kept.join(seen, on=c, how="left_semi")
     return kept.select(*test.columns)
 
 

@@ -2,19 +2,20 @@
 tables, partition appends, positional appends and a conflict report.
 
 Input is a table of file lines ``(path, line_no, line)`` as produced by
-:func:`quarry.sources.files.read_numbered_lines`, so every rejected line can
+:func:`quarry.sources.files.number_lines`, so every rejected line can
 be quarantined with its file and line number. Lines are parsed with column
 expressions (split, regex guards, ``from_json``) in one narrow pass.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.session import read_table, scratch_path
-from quarry.sources.files import read_numbered_lines
+from quarry.sources.files import number_lines
 from quarry.sources.tables import (
     append_rows,
     create_external_table,
@@ -104,16 +105,18 @@ def import_csv_lines(lines: DataFrame, table: str = "employees") -> DataFrame:
     return lines.sparkSession.table(full)
 
 
-def import_csv_folder(spark: SparkSession, folder: str, table: str = "employees", source: str = "employee_csv_files") -> DataFrame:
+def import_csv_folder(spark: SparkSession, folder: str, table: str = "employees") -> DataFrame:
     """Import a folder of employee CSV files.
 
-    The folder is registered as an external text table of raw lines if no
-    such table exists (so it can be queried in place), its files are read
-    with line numbers, and the valid lines replace the rows of the managed
-    ORC table.
+    The folder is registered as an external table of raw lines if it has none
+    yet. The table, named for the folder, is read with line numbers, new files
+    included, and the valid lines replace the rows of the managed ORC table.
     """
-    create_external_table(spark, source, "line string", folder, fmt="text", options={"recursiveFileLookup": "true"})
-    return import_csv_lines(read_numbered_lines(spark, folder, recursive=True), table)
+    name = f"employee_csv_{hashlib.md5(folder.encode()).hexdigest()[:12]}"
+    options = {"recursiveFileLookup": "true", "lineSep": "\n"}
+    source = create_external_table(spark, name, "line string", folder, fmt="text", options=options)
+    spark.catalog.refreshTable(source)
+    return import_csv_lines(number_lines(spark.table(source), "line"), table)
 
 
 def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:

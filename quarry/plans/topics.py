@@ -151,10 +151,8 @@ def doc_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files, stop = _inputs(spark, data_dir)
     docs = with_doc_ids(spread(files.select("path", "text")), "path")
     tokens = tokenize_corpus(docs, "text")
-    kept = remove_stop_words(tokens, "tokens", stop_word_table(stop)).select("doc_id", F.lit(True).alias("kept"))
-    return docs.join(kept, "doc_id", "left").select(
-        "doc_id", "path", F.coalesce("kept", F.lit(False)).alias("kept")
-    )
+    filtered = remove_stop_words(tokens, "tokens", stop_word_table(stop), keep_empty=True)
+    return filtered.select("doc_id", "path", F.coalesce(F.size("tokens") > 0, F.lit(False)).alias("kept"))
 
 
 def tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,19 @@ def test_ids_join_back_to_whole_documents(spark):
     assert sorted((r.doc_id, r.path, r.text) for r in with_doc_ids(docs).collect()) == [
         (0, "a", "one"), (1, "b", "two"), (2, "c", "")
     ]
+
+
+def test_long_stop_lists_are_joined_with_equal_results(spark, monkeypatch):
+    from quarry.operators import corpus
+
+    stop = stop_word_table(spark.createDataFrame([("of",), ("and",)], "line string"))
+    docs = spark.createDataFrame(
+        [(0, ["cell", "of", "cell", "and", "an", "wall"]), (1, ["of"]), (2, [])], "doc_id long, tokens array<string>"
+    )
+    results = []
+    for limit in (corpus.STOP_INLINE_LIMIT, 0):
+        monkeypatch.setattr(corpus, "STOP_INLINE_LIMIT", limit)
+        for keep_empty in (False, True):
+            out = remove_stop_words(docs, "tokens", stop, keep_empty=keep_empty)
+            results.append({r.doc_id: r.tokens for r in out.collect()})
+    assert results == 2 * [{0: ["cell", "cell", "wall"]}, {0: ["cell", "cell", "wall"], 1: [], 2: []}]

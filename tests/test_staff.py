@@ -44,3 +44,17 @@ def test_record_conflicts(spark):
         "EmployeeID long, FirstName string, Title string, State string, Laptop string",
     )
     assert [tuple(r) for r in record_conflicts(df).collect()] == [(2, 2, 2, 2)]
+
+
+def test_folder_import_reads_its_external_table(spark, tmp_path):
+    from quarry.plans.staff import import_csv_folder
+
+    for folder, name in (("one", "Ann"), ("two", "Bob")):
+        (tmp_path / folder / "day").mkdir(parents=True)
+        (tmp_path / folder / "day" / "a.csv").write_text(f"{CSV_HEADER}\n1,{name},Ops,PA,PC\r\n\nx,Cy,Ops,NY,A\n")
+        rows = import_csv_folder(spark, str(tmp_path / folder), "folder_employees").collect()
+        assert [tuple(r) for r in rows] == [(1, name, "Ops", "PA", "PC\r")]
+        (bad,) = spark.table("quarry_jobs.folder_employees_quarantine").collect()
+        assert (bad.path.endswith(f"{folder}/day/a.csv"), bad.line_no, bad.line) == (True, 4, "x,Cy,Ops,NY,A")
+    (tmp_path / "two" / "b.csv").write_text("2,Di,Ops,NJ,PC")
+    assert import_csv_folder(spark, str(tmp_path / "two"), "folder_employees").count() == 2
