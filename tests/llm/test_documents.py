@@ -81,6 +81,30 @@ def test_repeated_passages_keep_first_instance(docs, spark):
     assert lines.drop_repeated_passages(empty(spark)).count() == 0
 
 
+def test_repeated_words_go_wherever_they_start(spark):
+    word = lambda name, n: [f"{name}{i}" for i in range(n)]
+    shared, short = " ".join(word("s", 60)), " ".join(word("t", 49))
+    broken = shared.replace(" s20 ", "\ns20 ").replace(" s40 ", "  s40\n")
+    long = word("l", 400)
+    texts = [
+        f"one {shared} two {short}",
+        f"three\nfour {broken} five\nsix {short}",
+        shared,
+        shared,
+        f"seven\n{shared}\neight",
+        " ".join(long),
+        " ".join(["nine", *long[100:333], "ten"]),
+        " ".join(60 * ["again"]),
+        " ".join(word("p", 30) * 3),
+    ]
+    docs = spark.createDataFrame([(i, text, 1, "") for i, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in lines.drop_repeated_passages(docs).collect()}
+    assert found == {
+        0: texts[0], 1: f"three\nfour \nfive\nsix {short}", 2: "", 3: "", 4: "seven\neight", 5: texts[5], 6: "nine ten",
+        7: "again ", 8: " ".join(word("p", 30)) + " ",
+    }
+
+
 @pytest.mark.parametrize("bucket_limit", [4096, 1])
 def test_near_duplicates_match_all_pairs(spark, bucket_limit):
     rng = random.Random(5)
