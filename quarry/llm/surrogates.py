@@ -17,7 +17,8 @@ EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMBER = re.compile(
     r"(?<![\w.+-])(?:(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3})"
     r"|(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.\d))"
-    r"|(?P<card>\d{4}(?:[ -]?\d{4}){3}))(?!\w)"
+    r"|(?P<card>\d{4}(?:[ -]?\d{4}){3})"
+    r"|(?P<national>\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}))(?!\w)"
 )
 CREDENTIAL = re.compile(r"(?i:token|secret|password|api_?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<credential>[\w+/-]{16,})")
 HEXADECIMAL = re.compile("[0-9a-f]+")
@@ -36,6 +37,7 @@ NAME = re.compile(
     rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? (?P<titled>{NAME_WORD}(?: {NAME_WORD})?)"
     rf"|(?P<given>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {NAME_WORD}))(?!\w)"
 )
+NAME_KINDS = ("titled", "given", "lone")
 
 
 @functools.lru_cache(maxsize=4096)
@@ -117,10 +119,12 @@ class Surrogates:
         return ".".join(map(str, self.next_on_cycle([int(x) for x in text.split(".")], [256] * 4, "ip")))
 
     def phone(self, text: str) -> str:
-        """The first digit, of the country code, stays."""
+        """The first digit, of the country or area code, stays."""
         digits = re.sub(r"\D", "", text)
         return refill(text, digits[0] + self.word(digits[1:], "phone"))
 
+    national = phone
+
     def card(self, text: str) -> str:
         """A valid check digit stays valid, a wrong one stays wrong by as much."""
         digits = re.sub(r"\D", "", text)
@@ -140,7 +144,7 @@ class Surrogates:
 
     def replace(self, kind: str, text: str) -> str:
         """The surrogate of one mention, in the mention's own layout and case."""
-        if kind in ("titled", "given"):
+        if kind in NAME_KINDS:
             return " ".join(recase(word, self.name(word.lower())) for word in text.split(" "))
         make: Callable[[str], str] = getattr(self, kind)
         return recase(text, make(text.lower()))
@@ -168,7 +172,10 @@ def recase(model: str, text: str) -> str:
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of all mentions in a text, in order and without overlaps."""
+    """Start, end and kind of all mentions in a text, in order and without overlaps.
+
+    Each word of a name found once counts wherever it stands alone in the text.
+    """
     patterns = [CREDENTIAL, NUMBER, NAME]
     if "@" in text:
         patterns.insert(0, EMAIL)
@@ -177,6 +184,10 @@ def entities(text: str) -> list[tuple[int, int, str]]:
         for match in pattern.finditer(text):
             kind = match.lastgroup or "email"
             found.append((*match.span(match.lastgroup or 0), rank, kind))
+    names = {word for start, stop, _, kind in found if kind in NAME_KINDS for word in text[start:stop].split(" ")}
+    if names:
+        lone = "|".join(sorted(names | {name.upper() for name in names}))
+        found += [(*match.span(), len(patterns), "lone") for match in re.finditer(rf"(?<!\w)(?:{lone})(?!\w)", text)]
     kept, end = [], 0
     for start, stop, _, kind in sorted(found, key=lambda x: (x[0], x[2])):
         if start >= end:

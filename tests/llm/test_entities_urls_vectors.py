@@ -31,6 +31,21 @@ def test_surrogates_are_consistent_distinct_and_typed():
     assert int(card[-1]) == surrogates.check_digit(card[:-1])
 
 
+def test_lone_names_and_national_numbers_are_hidden():
+    # Made-up persons and numbers.
+    made = surrogates.Surrogates(b"key")
+    text = "Schmidt called. Mr Schmidt wrote. SCHMIDT's sister Anna Weber left; Anna and Weber, not Schmidts or Webern."
+    name, given, other = (made.name(x).capitalize() for x in ("schmidt", "anna", "weber"))
+    assert surrogates.hide_entities(text, made) == (
+        f"{name} called. Mr {name} wrote. {name.upper()}'s sister {given} {other} left; {given} and {other}, not Schmidts or Webern."
+    )
+    for number in ("(017) 555-7713", "017-555-7713", "555.017.7713", "0170 5557713", "030/555 7713"):
+        hidden = surrogates.hide_entities(f"Call {number}.", made)
+        assert number not in hidden and [k for *_, k in surrogates.entities(hidden)] == ["national"]
+    for other in ("on 2024-01-12 at 10:30", "0123 4567 8901 2345", "v1.20.300", "1 000 000 of 25.000.000"):
+        assert "national" not in [kind for *_, kind in surrogates.entities(other)]
+
+
 def test_surrogates_leave_the_rest_alone(spark):
     rows = [(1, None, 5), (2, "", None), (3, "Nothing here. 12 of 1999, v1.2.3", 7), (3, MENTIONS, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, batch int")
