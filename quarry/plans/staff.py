@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -105,18 +106,26 @@ def import_csv_lines(lines: DataFrame, table: str = "employees") -> DataFrame:
     return lines.sparkSession.table(full)
 
 
-def import_csv_folder(spark: SparkSession, folder: str, table: str = "employees") -> DataFrame:
+def import_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    table: str = "employees",
+    origin: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Import a folder of employee CSV files.
 
     The folder is registered as an external table of raw lines if it has none
     yet. The table, named for the folder, is read with line numbers, new files
     included, and the valid lines replace the rows of the managed ORC table.
+    Where the files are parts of others, ``origin`` turns path and line number
+    into those of the whole files.
     """
     name = f"employee_csv_{hashlib.md5(folder.encode()).hexdigest()[:12]}"
     options = {"recursiveFileLookup": "true", "lineSep": "\n"}
     source = create_external_table(spark, name, "line string", folder, fmt="text", options=options)
     spark.catalog.refreshTable(source)
-    return import_csv_lines(number_lines(spark.table(source), "line"), table)
+    lines = number_lines(spark.table(source), "line")
+    return import_csv_lines(origin(lines) if origin else lines, table)
 
 
 def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:
