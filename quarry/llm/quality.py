@@ -16,6 +16,8 @@ from quarry.session import read_table
 #: Space and the control characters tab to carriage return separate words.
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Marks that may stand around a stop word.
+PUNCTUATION = ".,;:!?…¿¡\"'`´‘’‚“”„«»‹›()[]{}-–—/*_"
 
 #: The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -109,7 +111,7 @@ def rate_documents(
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_FORMS))).alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.btrim(w, F.lit(PUNCTUATION)).isin(STOP_FORMS))).alias("n_stop_words"),
         F.sort_array(windows).alias("windows"),
     )
     rated = measured.select(

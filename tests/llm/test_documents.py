@@ -61,6 +61,12 @@ def test_quality_measures(docs, spark):
     assert quality.judge_documents(empty(spark)).count() == 0
 
 
+def test_stop_words_count_with_marks_around_them(spark):
+    text = " ".join(f"word{i}" for i in range(54)) + " para. no, «Der» (the) ¿Que? “of”"
+    row = quality.judge_documents(spark.createDataFrame([(1, text, 1, "")], SCHEMA)).first()
+    assert row.stop_word_ratio == 6 / 60 and row.kept
+
+
 def test_quality_verdict_can_be_filtered(docs):
     kept = quality.rate_documents(docs).where("kept").select("document.*")
     assert kept.columns == docs.columns
