@@ -126,6 +126,8 @@ def later_occurrences(windows: DataFrame) -> DataFrame:
     return (
         windows.join(firsts, ["unit", "h1", "h2"])
         .where(~place.eqNullSafe(F.col("first")))
+        # Words that a text repeats within itself are no passage of another document.
+        .where((F.col("unit") != "word") | ~F.struct("doc_id", "text_hash").eqNullSafe(F.struct("first.doc_id", "first.text_hash")))
         .groupBy("doc_id", "text_hash")
         .agg(starts("line").alias("starts"), starts("word").alias("word_starts"), F.max(F.col("unit") == "text").alias("copy"))
     )

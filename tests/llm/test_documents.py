@@ -107,7 +107,7 @@ def test_repeated_words_go_wherever_they_start(spark):
     found = {r.doc_id: r.text for r in lines.drop_repeated_passages(docs).collect()}
     assert found == {
         0: texts[0], 1: f"three\nfour \nfive\nsix {short}", 2: "", 3: "", 4: "seven\neight", 5: texts[5], 6: "nine ten",
-        7: "again ", 8: " ".join(word("p", 30)) + " ",
+        7: texts[7], 8: texts[8],
     }
 
 
