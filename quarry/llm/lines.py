@@ -1,25 +1,36 @@
-"""Removal of passages that repeat across documents, by windows of three lines and of fifty words."""
+"""Removal of lines that repeat across documents, by windows of three lines."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.session import checkpointed, read_table
+from quarry.session import read_table
 
 WINDOW = 3
-WORD_WINDOW = 50
 
-#: A mark is the hash of so many words. The smallest of REACH marks in a row
-#: stands for them all, so every word window holds at least one such mark.
-MARK_WORDS = 8
-REACH = 42
-BLANKS = " \t\n\x0b\f\r"
+#: What a spot names: a line, a word or the text as a whole.
+LINE, WORD, TEXT = range(3)
+
+
+def spot(kind: int, pos: Column) -> Column:
+    """A place in a text as one number: hash of the text (32 bits), kind (2) and position (30).
+
+    The hash tells texts with the same doc_id apart.
+    """
+    text = F.shiftleft(F.hash("text").cast("long"), 32)
+    return text.bitwiseOR(F.lit(kind << 30)).bitwiseOR(pos.cast("long")).alias("spot")
+
+
+def text_of(spot: Column) -> Column:
+    return F.shiftright(spot, 32)
+
+
+def kind_of(spot: Column) -> Column:
+    return F.shiftright(spot, 30).bitwiseAND(3)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """Hashes of every run of three consecutive lines: doc_id, text_hash, pos, h1, h2.
+    """Hashes of every run of three consecutive lines: doc_id, spot, h1, h2.
 
     Two hashes of different kinds identify a window, so unequal windows do not
     meet by chance in a corpus of any real size. Windows of nothing but
@@ -31,7 +42,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
             F.xxhash64(x).alias("a"), F.hash(x).alias("b"), (F.trim(x) != "").alias("visible")
         ),
     )
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), marks.alias("lines"))
+    lines = docs.select("doc_id", spot(LINE, F.lit(0)), marks.alias("lines"))
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
 
     def window(i):
@@ -41,168 +52,77 @@ def line_windows(docs: DataFrame) -> DataFrame:
         return F.when(part[0]["visible"] | part[1]["visible"] | part[2]["visible"], F.struct(h1, h2))
 
     return (
-        lines.select("doc_id", "text_hash", F.posexplode(F.transform(starts, window)).alias("pos", "w"))
+        lines.select("doc_id", "spot", F.posexplode(F.transform(starts, window)).alias("pos", "w"))
         .where("w IS NOT NULL")
-        .select("doc_id", "text_hash", "pos", "w.h1", "w.h2")
-    )
-
-
-def hashed_words(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash and the hash of every word, for texts that fill a word window."""
-    words = F.split(F.rtrim("text", F.lit(BLANKS)), r"\s+")
-    hashed = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")
-    )
-    return hashed.where(F.size("words") >= WORD_WINDOW)
-
-
-def ahead(values: str, i: Column, n: int, step: int = 1) -> list[Column]:
-    """``n`` elements of an array column from place ``i`` on."""
-    return [F.get(values, i + k * step) for k in range(n)]
-
-
-def shared_places(docs: DataFrame) -> DataFrame:
-    """Where word windows may repeat: doc_id, text_hash and ``places``, each the first of REACH window starts.
-
-    Equal windows have equal smallest marks, so a window whose mark occurs
-    nowhere else is unique. Only a few marks a hundred words are compared.
-    """
-    # The place in the low bits tells equal marks of one text apart.
-    placed = lambda _, i: F.xxhash64(*ahead("words", i, MARK_WORDS)).bitwiseAND(~0xFFFFFF).bitwiseOR(
-        i.bitwiseAND(0xFFFFFF).cast("long")
-    )
-    marks = hashed_words(docs).select("doc_id", "text_hash", F.transform("words", placed).alias("marks"))
-    lowest = marks.select("doc_id", "text_hash", F.transform("marks", lambda _, i: F.least(*ahead("marks", i, 7))).alias("near"))
-    lowest = lowest.select(
-        "doc_id", "text_hash", F.transform("near", lambda _, i: F.least(*ahead("near", i, REACH // 7, 7))).alias("low")
+        .select("doc_id", (F.col("spot") + F.col("pos")).alias("spot"), "w.h1", "w.h2")
     )
-    changes = F.transform(
-        "low", lambda x, i: F.when((i == 0) | (x != F.get("low", i - 1)), F.struct(F.shiftright(x, 24).alias("mark"), i.alias("place")))
-    )
-    found = lowest.select("doc_id", "text_hash", F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("m")).select(
-        "doc_id", "text_hash", "m.mark", "m.place"
-    )
-    where = F.xxhash64("text_hash", "place")  # the same in copies of a whole text
-    repeated = found.groupBy("mark").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a <> b").select("mark")
-    return found.join(repeated, "mark").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
-
-
-def word_windows(docs: DataFrame) -> DataFrame:
-    """Hashes of the runs of fifty words that may repeat: doc_id, text_hash, pos, h1, h2."""
-    places = checkpointed(shared_places(docs)).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    near = docs.select("doc_id", "text").join(places, same)
-    words = F.split(F.rtrim("text", F.lit(BLANKS)), r"\s+")
-    hashed = near.select("doc_id", "hash", "places", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    fives = hashed.select(
-        "doc_id", "hash", "places", F.transform("words", lambda _, i: F.xxhash64(*ahead("words", i, 5))).alias("fives")
-    )
-    last = F.size("fives") - WORD_WINDOW
-    starts = F.flatten(
-        F.transform(
-            F.filter("places", lambda p: p <= last), lambda p: F.sequence(p, F.least(p + REACH - 1, last))
-        )
-    )
-    at = fives.select("doc_id", "hash", "fives", F.explode(F.array_distinct(starts)).alias("pos"))
-    parts = ahead("fives", F.col("pos"), WORD_WINDOW // 5, 5)
-    return at.select("doc_id", F.col("hash").alias("text_hash"), "pos", F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
 
 
 def later_occurrences(windows: DataFrame) -> DataFrame:
-    """Per document, the sorted places of windows seen before in the corpus, an array for each ``unit``.
+    """Windows seen before in the corpus, doc_id and spot, with those of the first occurrence.
 
-    The first occurrence is the one with the smallest (doc_id, text hash,
-    place). It is found by an aggregate with partial sums, so a window that
-    fills much of the corpus reaches no single task.
+    The first occurrence is the one with the smallest doc_id and spot. It is
+    found by an aggregate with partial sums, so a window that fills much of the
+    corpus reaches no single task.
     """
-    place = F.struct("doc_id", "text_hash", "pos")
+    place = F.struct("doc_id", "spot")
     firsts = (
-        windows.groupBy("unit", "h1", "h2")
+        windows.groupBy("h1", "h2")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first <> last")
-        .select("unit", "h1", "h2", "first")
+        .select("h1", "h2", "first")
     )
-    starts = lambda unit: F.sort_array(F.collect_set(F.when(F.col("unit") == unit, F.col("pos"))))
-    return (
-        windows.join(firsts, ["unit", "h1", "h2"])
-        .where(~place.eqNullSafe(F.col("first")))
-        # Words that a text repeats within itself are no passage of another document.
-        .where((F.col("unit") != "word") | ~F.struct("doc_id", "text_hash").eqNullSafe(F.struct("first.doc_id", "first.text_hash")))
-        .groupBy("doc_id", "text_hash")
-        .agg(starts("line").alias("starts"), starts("word").alias("word_starts"), F.max(F.col("unit") == "text").alias("copy"))
+    later = windows.join(firsts, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
+    return later.select("doc_id", "spot", "first")
+
+
+def starts_by_text(found: DataFrame) -> DataFrame:
+    """Per text (id, hash), the sorted positions of ``found`` spots of each kind; null without one."""
+    pos = F.col("spot").bitwiseAND((1 << 30) - 1).cast("int")
+    starts = lambda kind: F.sort_array(F.collect_set(F.when(kind_of(F.col("spot")) == kind, pos)))
+    return found.groupBy(F.col("doc_id").alias("id"), text_of(F.col("spot")).alias("hash")).agg(
+        starts(LINE).alias("line_starts"), starts(WORD).alias("word_starts"), (F.size(starts(TEXT)) > 0).alias("copy")
     )
 
 
-def cut_words(pieces: str, starts: str) -> Column:
-    """The joined ``pieces`` (words with the blanks behind them) without the word windows at ``starts``.
+def with_starts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with the ``starts_by_text`` of its text."""
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.hash("row.text") == F.col("hash"))
+    return docs.select(F.struct("*").alias("row")).join(starts_by_text(found), same, "left").drop("id", "hash")
 
-    Line breaks stay, so lines keep their places.
-    """
-    lone = lambda near, s: near.isNull() | (F.abs(near - s) > WORD_WINDOW)
-    heads = F.filter(starts, lambda s, i: lone(F.get(starts, i - 1), s))
-    ends = F.transform(F.filter(starts, lambda s, i: lone(F.get(starts, i + 1), s)), lambda s: s + WORD_WINDOW)
-    gaps = F.arrays_zip(
-        F.concat(F.array(F.lit(0)), ends).alias("start"),
-        F.concat(heads, F.array(F.size(pieces))).alias("stop"),
-        F.concat(ends, F.array(F.size(pieces))).alias("next"),
-    )
-    part = lambda a, b: F.array_join(F.slice(pieces, a + 1, b - a), "")
-    return F.array_join(
-        F.transform(
-            gaps,
-            lambda g: F.concat(part(g["start"], g["stop"]), F.regexp_replace(part(g["stop"], g["next"]), r"[^\n]+", "")),
-        ),
-        "",
+
+def uncovered(lines: str, starts: str) -> Column:
+    """The lines outside of all windows at ``starts``, covered stretches being merged."""
+    begin = lambda k: F.coalesce(F.get(starts, k - 1) + WINDOW, F.lit(0))
+    end = lambda k: F.coalesce(F.get(starts, k), F.size(lines))
+    kept = F.transform(
+        F.sequence(F.lit(0), F.size(starts)),
+        lambda k: F.slice(lines, begin(k) + 1, F.greatest(end(k) - begin(k), F.lit(0))),
     )
+    return F.array_join(F.flatten(kept), "\n")
+
 
+def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The given columns of ``row``, with a new text."""
+    return rows.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in columns])
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with all later copies of repeated passages removed.
 
-    A passage is a run of three lines, or of fifty words wherever it starts and
-    ends and however its lines are broken. Covered stretches are merged and the
-    uncovered ones joined again; lines that lose all their words go. Every
-    passage keeps its first instance. All rows and columns stay, only ``text``
-    changes; a text that is a copy throughout becomes empty. Null texts, shorter
-    texts and blank passages are left alone. Rows equal in doc_id and text count
-    as one document: they are treated alike and are no copies of each other. A
-    row without doc_id comes first in the order.
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with all later copies of repeated three-line passages removed.
+
+    Every passage keeps its first instance, also one that a text repeats
+    within itself. All rows and columns stay, only ``text`` changes; a text
+    that is a copy throughout becomes empty. Null texts, texts of fewer than
+    three lines and blank passages are left alone. Rows equal in doc_id and text
+    count as one document: they are treated alike and are no copies of each
+    other. A row without doc_id comes first in the order.
     """
-    texts = docs.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.lit(0).alias("pos"), F.xxhash64("text").alias("h1"), F.hash("text").alias("h2")
-    )
-    units = {"line": line_windows(docs), "word": word_windows(docs), "text": texts}
-    windows = reduce(DataFrame.union, [rows.withColumn("unit", F.lit(unit)) for unit, rows in units.items()])
-    found = later_occurrences(windows).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    whole = docs.select(F.struct("*").alias("row"))
-    joined = whole.join(
-        found,
-        F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("hash")),
-        "left",
-    )
-    pieces = F.when(F.col("copy") | (F.size("word_starts") > 0), F.split("row.text", r"(?<=\s)(?=\S)"))
-    parts = joined.select("row", "starts", "word_starts", "copy", F.split("row.text", "\n").alias("lines"), pieces.alias("pieces"))
-    rest = F.when(F.size("word_starts") > 0, F.split(cut_words("pieces", "word_starts"), "\n"))
-    parts = parts.select("row", "starts", "lines", rest.alias("rest"), (F.col("copy") & (F.size("pieces") >= WORD_WINDOW)).alias("copy"))
-    emptied = lambda x, i: (F.trim(x) == "") & (F.trim(F.get("lines", i)) != "")
-    left = F.when(F.col("rest").isNull(), F.col("lines")).otherwise(F.transform("rest", lambda x, i: F.when(~emptied(x, i), x)))
-    parts = parts.select("row", "starts", "copy", left.alias("lines"))
-    begin = lambda k: F.coalesce(F.get("starts", k - 1) + WINDOW, F.lit(0))
-    end = lambda k: F.coalesce(F.get("starts", k), F.size("lines"))
-    kept = F.transform(
-        F.sequence(F.lit(0), F.size("starts")),
-        lambda k: F.slice("lines", begin(k) + 1, F.greatest(end(k) - begin(k), F.lit(0))),
-    )
-    text = (
-        F.when(F.col("starts").isNull(), F.col("row.text"))
-        .when(F.col("copy"), F.lit(""))
-        .otherwise(F.array_join(F.flatten(kept), "\n"))
-    )
-    return parts.select(
-        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns]
-    )
+    rows = with_starts(docs, later_occurrences(line_windows(docs)))
+    rows = rows.select("row", "line_starts", F.split("row.text", "\n").alias("lines"))
+    text = F.when(F.col("line_starts").isNull(), F.col("row.text")).otherwise(uncovered("lines", "line_starts"))
+    return with_text(rows, text, docs.columns)
 
 
-def passage_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without later copies of repeated passages."""
-    return drop_repeated_passages(read_table(spark, data_dir, "documents"))
+def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later copies of three-line passages."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"))

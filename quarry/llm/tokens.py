@@ -6,7 +6,8 @@ import functools
 import os
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def newer_half(known: dict[bytes, bytes]) -> dict[bytes, bytes]:
+    """``known``, without the older half of its entries if there are too many."""
+    if len(known) <= MAX_WORDS:
+        return known
+    return {b"": b"", **dict(islice(known.items(), len(known) // 2, None))}
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space.
 
@@ -51,6 +59,11 @@ class WordEncoder:
         if self._ids(["a b\tb?!"]) != [apart[0] + 2 * apart[1] + apart[2]]:
             raise ValueError(f"{path} does not take words and marks apart and drop white space")
         self.folds_case = self._ids(["A"]) == apart[:1]
+        # Plain words need none of the tokenizer's other steps, if its model alone gives the same ids.
+        self.model = self.tokenizer.model
+        added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        probes = ["a", "the", "international", "zqxjkvbw"]
+        self.plain = not any(x.isalpha() for x in added) and self._ids(probes) == list(map(self._model_ids, probes))
         special = [(i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special]
         self.divider = special[-1] if special else None
         self.words: dict[bytes, bytes] = {b"": b""}
@@ -60,6 +73,9 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _model_ids(self, word: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word)])
+
     def _ids_of_many(self, words: list[str]) -> list[bytes]:
         """Like ``_ids``, with one call for hundreds of words around a special token."""
         if not self.divider:
@@ -79,9 +95,9 @@ class WordEncoder:
 
     def learn(self, words: set[bytes]) -> None:
         """Encode words not met before; letters and closing marks are looked up apart."""
-        parts, split, fresh = self.parts, [], set()
+        parts, heads, tails = self.parts, [], []
         for word in words:
-            letters = word.rstrip(MARKS)
+            letters = word if word.isalpha() else word.rstrip(MARKS)
             marks = word[len(letters) :]
             if letters.isalpha():  # ASCII letters only
                 letters = letters.lower() if self.folds_case else letters
@@ -89,31 +105,25 @@ class WordEncoder:
                 letters = text.lower().encode() if self.folds_case else letters
             else:
                 letters, marks = word, b""
-            split.append((word, letters, marks))
-            if letters not in parts:
-                fresh.add(letters)
-            if marks not in parts:
-                fresh.add(marks)
+            heads.append(letters)
+            tails.append(marks)
+        fresh = set(heads).union(tails).difference(parts)
+        if self.plain:
+            plain = [part for part in fresh if part.isalpha()]
+            parts.update(zip(plain, [self._model_ids(part.decode()) for part in plain]))
+            fresh.difference_update(plain)
         new = list(fresh)
         parts.update(zip(new, self._ids_of_many([part.decode() for part in new])))
-        for word, letters, marks in split:
-            self.words[word] = parts[letters] + parts[marks] if marks else parts[letters]
+        look_up = parts.__getitem__
+        self.words.update(zip(words, map(bytes.__add__, map(look_up, heads), map(look_up, tails))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text."""
-        if len(self.words) > MAX_WORDS:
-            self.words = {b"": b""}
-        if len(self.parts) > MAX_WORDS:
-            self.parts = {b"": b""}
+        self.words, self.parts = newer_half(self.words), newer_half(self.parts)
         rows = [text.split() for text in texts]
-        found = [list(map(self.words.get, words)) for words in rows]
-        new = {word for words, ids in zip(rows, found) for word, x in zip(words, ids) if x is None}
-        self.learn(new)
-        late = self.words.get
-        return [
-            b"".join([late(word) if x is None else x for word, x in zip(words, ids)])
-            for words, ids in zip(rows, found)
-        ]
+        self.learn(set().union(*rows).difference(self.words))
+        look_up = self.words.__getitem__
+        return [b"".join(map(look_up, words)) for words in rows]
 
 
 @functools.lru_cache(maxsize=1)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quarry.llm import lines, packing, quality, simhash, tokens
+from quarry.llm import lines, packing, passages, quality, simhash, tokens
 from quarry.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, h1 int, words string"
@@ -72,8 +72,9 @@ def test_quality_verdict_can_be_filtered(docs):
     assert kept.columns == docs.columns
 
 
-def test_repeated_passages_keep_first_instance(docs, spark):
-    cut = lines.drop_repeated_passages(docs)
+@pytest.mark.parametrize("cut_repeats", [lines.drop_repeated_lines, passages.drop_repeated_passages])
+def test_repeated_passages_keep_first_instance(docs, spark, cut_repeats):
+    cut = cut_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
     found = {r.doc_id: r.text for r in cut.collect()}
     texts = made_up_texts()
@@ -84,7 +85,41 @@ def test_repeated_passages_keep_first_instance(docs, spark):
     assert found[passage + 3] == "a"
     assert found[passage + 4] == texts[passage + 4]
     assert all(found[i] == texts[i] for i in range(passage))
-    assert lines.drop_repeated_passages(empty(spark)).count() == 0
+    assert cut_repeats(empty(spark)).count() == 0
+
+
+def without_repeats(texts, window, across):
+    """Units of every text that no later copy of a window covers; ``across``: within one text nothing repeats."""
+    seen, left = {}, []
+    for i, units in enumerate(texts):
+        covered = set()
+        for at in range(len(units) - window + 1):
+            own = tuple(units[at : at + window])
+            if seen.setdefault(own, i) != i or (not across and (own, i) in seen):
+                covered |= set(range(at, at + window))
+            seen[own, i] = True
+        left.append([x for at, x in enumerate(units) if at not in covered])
+    return left
+
+
+def test_line_and_word_windows_match_brute_force(spark):
+    # Made-up texts that share stretches of all lengths, cut out of each other.
+    rng = random.Random(11)
+    texts = []
+    for i in range(80):
+        words = [f"w{i}x{k}" for k in range(rng.randint(0, 120))]
+        for _ in range(rng.randint(0, 3) if texts else 0):
+            other = rng.choice(texts)
+            start, at = rng.randrange(len(other) + 1), rng.randrange(len(words) + 1)
+            words[at:at] = other[start : start + rng.choice([2, 20, 49, 50, 51, 130])]
+        texts.append(words)
+    docs = lambda joined: spark.createDataFrame([(i, t, 1, "") for i, t in enumerate(joined)], SCHEMA)
+    by_line = lines.drop_repeated_lines(docs("\n".join(words) for words in texts)).collect()
+    expected = without_repeats(texts, 3, across=False)
+    assert {r.doc_id: r.text for r in by_line} == {i: "\n".join(units) for i, units in enumerate(expected)}
+    by_word = passages.drop_repeated_passages(docs(" ".join(words) for words in texts)).collect()
+    expected = without_repeats(texts, 50, across=True)
+    assert {r.doc_id: r.text.split() for r in by_word} == dict(enumerate(expected))
 
 
 def test_repeated_words_go_wherever_they_start(spark):
@@ -104,7 +139,7 @@ def test_repeated_words_go_wherever_they_start(spark):
         " ".join(word("p", 30) * 3),
     ]
     docs = spark.createDataFrame([(i, text, 1, "") for i, text in enumerate(texts)], SCHEMA)
-    found = {r.doc_id: r.text for r in lines.drop_repeated_passages(docs).collect()}
+    found = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
     assert found == {
         0: texts[0], 1: f"three\nfour \nfive\nsix {short}", 2: "", 3: "", 4: "seven\neight", 5: texts[5], 6: "nine ten",
         7: texts[7], 8: texts[8],
