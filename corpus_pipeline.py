@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm.lines import drop_repeated_passages
 from quarry.llm.packing import pack_documents
+from quarry.llm.passages import drop_repeated_passages
 from quarry.llm.quality import rate_documents
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.surrogates import replace_personal_data
@@ -35,7 +35,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without later copies of passages that repeat."""
+    """All documents, without later copies of passages that repeat.
+
+    A document that is nothing but such copies stays with an empty text.
+    """
     return with_length(drop_repeated_passages(docs))
 
 
