@@ -66,7 +66,7 @@ def parse_json_lines(lines: DataFrame, kept: tuple[str, ...] = ()) -> tuple[Data
     an integer number or a string of digits; anything else gives NULL.
     """
     schema = "EmployeeID string, FirstName string, Laptop string, State string, Title string, _corrupt string"
-    parsed = lines.where(F.trim(F.col("line")) != "").select(
+    parsed = lines.where("line <> ''").select(
         "path", "line_no", "line",
         F.from_json("line", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"),
     )
@@ -74,7 +74,7 @@ def parse_json_lines(lines: DataFrame, kept: tuple[str, ...] = ()) -> tuple[Data
     whole = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
     strict = F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")).startswith("OBJECT")
     strict = strict & F.try_variant_get(whole, "$[1]", "variant").isNull()
-    is_object = F.coalesce(strict, F.lit(False)) & F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.ltrim(F.col("line")).startswith("{")
+    is_object = F.coalesce(strict, F.lit(False)) & F.col("j").isNotNull() & F.col("j._corrupt").isNull()
     ident = F.col("j.EmployeeID")
     number = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$.EmployeeID", "variant")) == "BIGINT"
     rows = parsed.where(is_object).select(
@@ -140,7 +140,8 @@ def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:
     rows, bad = parse_delimited(lines.where(delimited), [CSV_HEADER, MORE_NAMES_HEADER], kept=place)
     objects, no_objects = parse_json_lines(_of_kind(lines, ".json"), kept=(*place, "line"))
     # A minus sign makes no plain number, not even before a zero.
-    plain = F.col("EmployeeID").isNotNull() & ~F.col("line").rlike(r'"EmployeeID"\s*:\s*-')
+    minus_zero = (F.col("EmployeeID") == 0) & F.col("line").rlike(r'"EmployeeID"\s*:\s*-0')
+    plain = F.coalesce((F.col("EmployeeID") >= 0) & ~minus_zero, F.lit(False))
     reason = F.lit("employee id").alias("reason")
     quarantine = bad.union(no_objects).union(objects.where(~plain).select(*place, "line", reason)).union(
         lines.where(~delimited & ~F.col("path").endswith(".json")).select(*place, "line", F.lit("file kind"))

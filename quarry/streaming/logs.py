@@ -78,7 +78,8 @@ def stream_enrich(df: DataFrame, log_type: str = LOG_TYPE, host: str | None = No
     )
 
 
-def _trigger(writer, available_now: bool, seconds: int):
+def trigger(writer, available_now: bool, seconds: int):
+    """Process what is there and stop, or start a batch every ``seconds``."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
 
 
@@ -97,7 +98,7 @@ def start_with_large_state(spark: SparkSession, start: Callable[[], StreamingQue
 def write_enriched(enriched: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append enriched records to Parquet files (exactly once through the sink log)."""
     writer = enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, ROLL_SECONDS).start(out_dir)
+    return trigger(writer, available_now, ROLL_SECONDS).start(out_dir)
 
 
 def day_folders(enriched: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def stream_partitioned_sink(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, available_now, roll_seconds).start(out_dir)
+    return trigger(writer, available_now, roll_seconds).start(out_dir)
 
 
 def read_partitioned_sink(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -169,7 +170,7 @@ def stream_fan_out(
         batch.unpersist()
 
     writer = enriched.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, roll_seconds).start()
+    return trigger(writer, available_now, roll_seconds).start()
 
 
 def read_fan_out(spark: SparkSession, archive_dir: str, partitioned_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def stream_daily_counts(enriched: DataFrame, out_dir: str, checkpoint: str, avai
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, ROLL_SECONDS).start()
+    return trigger(writer, available_now, ROLL_SECONDS).start()
 
 
 def read_latest_counts(spark: SparkSession, out_dir: str, schema: str = COUNTS_SCHEMA) -> DataFrame:
@@ -236,7 +237,7 @@ def stream_visits(
 
     writer = visits.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return start_with_large_state(
-        lines.sparkSession, lambda: _trigger(writer, available_now, ROLL_SECONDS).start()
+        lines.sparkSession, lambda: trigger(writer, available_now, ROLL_SECONDS).start()
     )
 
 
@@ -263,5 +264,5 @@ def stream_dedup(
         deduped = df.dropDuplicates(list(keys))
     writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return start_with_large_state(
-        df.sparkSession, lambda: _trigger(writer, available_now, ROLL_SECONDS).start(out_dir)
+        df.sparkSession, lambda: trigger(writer, available_now, ROLL_SECONDS).start(out_dir)
     )

@@ -1,4 +1,4 @@
-from quarry.plans.staff import CSV_HEADER, parse_delimited, parse_json_lines, record_conflicts
+from quarry.plans.staff import CSV_HEADER, import_drop, parse_delimited, parse_json_lines, record_conflicts
 
 
 def lines(spark, rows):
@@ -37,6 +37,18 @@ def test_parse_json_lines(spark):
     assert sorted(r.line_no for r in bad.collect()) == [4, 6]
 
 
+def test_json_lines_of_a_drop_by_their_own_top_level_number(spark):
+    rows = [
+        '\t{"EmployeeID": 1}', '{"EmployeeID":8,"x":{"EmployeeID":-5}}', '{"EmployeeID":-5}', '{"EmployeeID":-0}', '{"EmployeeID":"-5"}',
+        "   ", "", '{"EmployeeID": 2} {"EmployeeID": 3}', '{"FirstName": "Ann"}',
+    ]
+    df = spark.createDataFrame([("f.json", i + 1, r) for i, r in enumerate(rows)], "path string, line_no long, line string")
+    loaded = import_drop(df, "drop_of_json").collect()
+    assert sorted((r.line_no, r.EmployeeID) for r in loaded) == [(1, 1), (2, 8)]
+    bad = spark.table("quarry_jobs.drop_of_json_quarantine").collect()
+    assert sorted(r.line_no for r in bad) == [3, 4, 5, 6, 8, 9]
+
+
 def test_record_conflicts(spark):
     df = spark.createDataFrame(
         [(1, "A", "T", "PA", "PC"), (1, "A", "T", "PA", "PC"), (2, "B", "T", "PA", "PC"), (2, "B", "T", "PA", "A"),
