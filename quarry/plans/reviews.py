@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.functions.text import sentences
+from quarry.operators.abbreviations import split_sentences_learned
 from quarry.operators.lexicon import INLINE_LIMIT, inline_groups, load_lexicon, lookup, vote_class
 from quarry.session import checkpointed, read_table, scratch_path, spread
 from quarry.sources.files import read_delimited, read_labelled_text, read_line_corpus, write_labelled_text
@@ -207,6 +208,11 @@ def sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_sentences(_reviews(spark, data_dir), "line_id")
 
 
+def learned_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, position, sentence`` for every review line, not cut after abbreviations."""
+    return split_sentences_learned(_reviews(spark, data_dir), "line_id")
+
+
 def sentence_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, position, probs, label`` for every review sentence."""
     return score_sentences(_reviews(spark, data_dir), "line_id", _lexicon(spark, data_dir))

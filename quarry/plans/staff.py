@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.session import read_table, scratch_path
-from quarry.sources.files import number_lines
+from quarry.sources.files import LINE_PLACE, number_lines, number_placed_lines
 from quarry.sources.tables import (
     append_rows,
     create_external_table,
@@ -128,12 +128,12 @@ def import_csv_folder(
     return import_csv_lines(origin(lines) if origin else lines, table)
 
 
-def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:
-    """Replace an employee table by one delivery of ``.csv``, ``.txt`` and ``.json`` lines.
+def parse_drop(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed employee rows and quarantined lines of ``.csv``, ``.txt`` and ``.json`` files.
 
     Rows keep their path and line number; the Preference column of ``.txt``
     files lands in Laptop. All other lines are quarantined with a reason,
-    JSON objects without a plain number as EmployeeID among them. Returns the table.
+    JSON objects without a plain number as EmployeeID among them.
     """
     place = ("path", "line_no")
     delimited = F.col("path").endswith(".csv") | F.col("path").endswith(".txt")
@@ -146,12 +146,52 @@ def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:
     quarantine = bad.union(no_objects).union(objects.where(~plain).select(*place, "line", reason)).union(
         lines.where(~delimited & ~F.col("path").endswith(".json")).select(*place, "line", F.lit("file kind"))
     )
-    loaded = rows.unionByName(objects.where(plain).drop("line"))
+    return rows.unionByName(objects.where(plain).drop("line")), quarantine
+
+
+def import_drop(lines: DataFrame, table: str = "employee_drop") -> DataFrame:
+    """Replace an employee table by one delivery of files, see ``parse_drop``. Returns the table."""
+    loaded, quarantine = parse_drop(lines)
     full = overwrite_table(loaded, table, fmt="orc")
     write_table(quarantine, f"{table.split('.')[-1]}_quarantine", fmt="parquet")
     return lines.sparkSession.table(full)
 
 
+def load_new_files(
+    spark: SparkSession,
+    folder: str,
+    table_dir: str,
+    checkpoint: str,
+    origin: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Add the employee files that have come to ``folder`` since the last run to the table at ``table_dir``.
+
+    The stream's checkpoint records the files already loaded. Each run that
+    finds new ones writes a partition of its own, ``rows/run=<n>``, and one of
+    quarantined lines beside it; earlier ones are never touched. A run that
+    breaks off is repeated with the same files and replaces its own partition
+    only. ``origin`` is as in ``import_csv_folder``.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = number_placed_lines(batch)
+        loaded, quarantine = parse_drop(origin(lines) if origin else lines)
+        for name, part in (("rows", loaded), ("quarantine", quarantine)):
+            part.write.mode("overwrite").parquet(f"{table_dir}/{name}/run={batch_id + 1}")
+
+    # Files may be older than those of earlier runs.
+    files = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n").option("maxFileAge", "36500d").text(folder)
+    writer = files.selectExpr(*LINE_PLACE, "value AS line").writeStream.foreachBatch(load)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def loaded_employees(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows loaded so far, with the ``run`` that added them."""
+    schema = "path string, line_no bigint, EmployeeID bigint, FirstName string, Title string, State string, Laptop string, run int"
+    rows = spark.read.schema(schema).parquet(f"{table_dir}/rows")
+    return rows.select("run", *[c for c in rows.columns if c != "run"])
+
+
 def append_more_names(lines: DataFrame, table: str) -> DataFrame:
     """Append valid ``.txt`` lines to an existing employee table by position
     (their Preference column lands in Laptop). Returns the table."""
