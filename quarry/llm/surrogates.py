@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.llm.quality import STOP_WORDS
 from quarry.session import read_table
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,8 +36,11 @@ NAME_LISTS = {name.lower(): [x.lower() for x in names] for names in GIVEN_NAMES
 NAME_WORD = r"[^\W\d_a-zа-я][^\W\d_]+"
 NAME = re.compile(
     rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? (?P<titled>{NAME_WORD}(?: {NAME_WORD})?)"
-    rf"|(?P<given>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {NAME_WORD}))(?!\w)"
+    rf"|(?P<given>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})(?: {NAME_WORD})?))(?!\w)"
 )
+#: After one of these a capitalized word is a thing, not the person of that name.
+ARTICLES = "the a an this that der die das den dem des ein eine einen einem le la les un une el los las una".split()
+WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 NAME_KINDS = ("titled", "given", "lone")
 
 
@@ -174,7 +178,9 @@ def recase(model: str, text: str) -> str:
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all mentions in a text, in order and without overlaps.
 
-    Each word of a name found once counts wherever it stands alone in the text.
+    Each word of a name found once counts wherever it stands alone in the text,
+    but not after an article, and not if the text also writes it without
+    capital, as it does with ordinary words. Stop words are no part of a name.
     """
     patterns = [CREDENTIAL, NUMBER, NAME]
     if "@" in text:
@@ -183,11 +189,22 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     for rank, pattern in enumerate(patterns):
         for match in pattern.finditer(text):
             kind = match.lastgroup or "email"
-            found.append((*match.span(match.lastgroup or 0), rank, kind))
+            start, stop = match.span(match.lastgroup or 0)
+            if kind in NAME_KINDS:
+                while start < stop and (last := text[start:stop].split(" ")[-1]).lower() in STOP_WORDS:
+                    stop = max(stop - len(last) - 1, start)
+            if start < stop:
+                found.append((start, stop, rank, kind))
     names = {word for start, stop, _, kind in found if kind in NAME_KINDS for word in text[start:stop].split(" ")}
     if names:
-        lone = "|".join(sorted(names | {name.upper() for name in names}))
-        found += [(*match.span(), len(patterns), "lone") for match in re.finditer(rf"(?<!\w)(?:{lone})(?!\w)", text)]
+        written = set(WORD.findall(text))
+        names = {name for name in names if name.lower() not in written}
+        lone = names | {name.upper() for name in names}
+        before = ""
+        for match in WORD.finditer(text):
+            if match[0] in lone and before not in ARTICLES:
+                found.append((*match.span(), len(patterns), "lone"))
+            before = match[0].lower()
     kept, end = [], 0
     for start, stop, _, kind in sorted(found, key=lambda x: (x[0], x[2])):
         if start >= end:

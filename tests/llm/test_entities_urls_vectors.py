@@ -46,6 +46,32 @@ def test_lone_names_and_national_numbers_are_hidden():
         assert "national" not in [kind for *_, kind in surrogates.entities(other)]
 
 
+def test_ordinary_words_are_no_names():
+    # Made-up persons with names that are words, too.
+    made = surrogates.Surrogates(b"key")
+    new = lambda name: made.name(name.lower()).capitalize()
+    for text, hidden in {
+        "Dr House went to the House on Monday.": f"Dr {new('House')} went to the House on Monday.",
+        "Daniel The Great. The end. The dog.": f"{new('Daniel')} The Great. The end. The dog.",
+        "Mrs Stone sat on a stone. Stone is hard.": f"Mrs {new('Stone')} sat on a stone. Stone is hard.",
+        "Anna called Peter.": f"{new('Anna')} called {new('Peter')}.",
+        "Mr The. And The rest.": "Mr The. And The rest.",
+    }.items():
+        assert surrogates.hide_entities(text, made) == hidden
+
+
+def test_names_stay_equal_or_different_across_texts():
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abcdefghiklmnoprstuvz", k=rng.randint(4, 7))).capitalize() for _ in range(400)]
+    made = surrogates.Surrogates(b"key")
+    found = {}
+    for _ in range(2000):  # made-up persons
+        name = rng.choice(names)
+        hidden = surrogates.hide_entities(f"Mr {name} wrote, and {name} left.", made).split(" ")
+        assert hidden[1] == hidden[4] == found.setdefault(name, hidden[1])
+    assert len(set(found.values())) == len(found)
+
+
 def test_surrogates_leave_the_rest_alone(spark):
     rows = [(1, None, 5), (2, "", None), (3, "Nothing here. 12 of 1999, v1.2.3", 7), (3, MENTIONS, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, batch int")
