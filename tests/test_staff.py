@@ -1,4 +1,14 @@
-from quarry.plans.staff import CSV_HEADER, import_drop, parse_delimited, parse_json_lines, record_conflicts
+import os
+
+from quarry.plans.staff import (
+    CSV_HEADER,
+    import_drop,
+    load_new_files,
+    loaded_employees,
+    parse_delimited,
+    parse_json_lines,
+    record_conflicts,
+)
 
 
 def lines(spark, rows):
@@ -70,3 +80,18 @@ def test_folder_import_reads_its_external_table(spark, tmp_path):
         assert (bad.path.endswith(f"{folder}/day/a.csv"), bad.line_no, bad.line) == (True, 4, "x,Cy,Ops,NY,A")
     (tmp_path / "two" / "b.csv").write_text("2,Di,Ops,NJ,PC")
     assert import_csv_folder(spark, str(tmp_path / "two"), "folder_employees").count() == 2
+
+
+def test_only_new_files_of_a_folder_are_loaded(spark, tmp_path):
+    folder, table, seen = tmp_path / "in", str(tmp_path / "table"), str(tmp_path / "seen")
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{CSV_HEADER}\n1,Ann,Ops,PA,PC\nx,Bob,Ops,PA,PC\n")
+    load_new_files(spark, str(folder), table, seen)
+    (folder / "b.json").write_text('{"EmployeeID": 2, "FirstName": "Cy"}\n')
+    os.utime(folder / "b.json", (1, 1))  # older than the files already loaded
+    for _ in range(2):
+        load_new_files(spark, str(folder), table, seen)
+        rows = sorted((r.run, r.path.rsplit("/")[-1], r.line_no, r.EmployeeID) for r in loaded_employees(spark, table).collect())
+        assert rows == [(1, "a.csv", 2, 1), (2, "b.json", 1, 2)]
+    (bad,) = spark.read.parquet(f"{table}/quarantine").collect()
+    assert (bad.run, bad.line_no, bad.reason) == (1, 3, "employee id")
