@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from quarry.llm.lines import LINE, TEXT, WORD, kind_of, later_occurrences, line_windows, spot, text_of, uncovered, with_starts, with_text
+from quarry.llm.lines import TEXT, WORD, later_occurrences, line_windows, spot, text_of, uncovered, with_starts, with_text
 from quarry.session import checkpointed
 
 WORD_WINDOW = 50
@@ -86,6 +86,19 @@ def word_windows(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return at.select("doc_id", (F.col("spot") + F.col("pos")).alias("spot"), F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
 
 
+def word_repeats(windows: DataFrame) -> DataFrame:
+    """Word windows that a document with a smaller doc_id has, too: doc_id, spot.
+
+    What a document repeats within itself stays, so the smallest doc_id of a
+    window is all there is to know about its first occurrence.
+    """
+    document = F.coalesce("doc_id", F.lit(-(2**63)))
+    firsts = (
+        windows.groupBy("h1", "h2").agg(F.min(document).alias("first"), F.max(document).alias("last")).where("first <> last")
+    )
+    return windows.join(firsts.drop("last"), ["h1", "h2"]).where(document != F.col("first")).select("doc_id", "spot")
+
+
 def cut_words(pieces: str, starts: str) -> Column:
     """The joined ``pieces`` (words with the blanks behind them) without the word windows at ``starts``.
 
@@ -119,16 +132,16 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     changes; a text that is a copy throughout becomes empty. Null texts, shorter
     texts and blank passages are left alone. Rows equal in doc_id and text count
     as one document: they are treated alike and are no copies of each other. A
-    row without doc_id comes first in the order.
+    row without doc_id comes first in the order. Different texts with the same
+    doc_id, or without one, keep runs of words that only they share.
     """
     texts = docs.where("text IS NOT NULL").select(
         "doc_id", spot(TEXT, F.lit(0)), F.xxhash64("text").alias("h1"), F.hash("text").alias("h2")
     )
     copies = checkpointed(later_occurrences(texts))
-    found = later_occurrences(line_windows(docs).union(word_windows(docs, copies)))
-    # Words that a text repeats within itself are no passage of another document.
-    elsewhere = ~F.struct("doc_id", text_of(F.col("spot"))).eqNullSafe(F.struct("first.doc_id", text_of(F.col("first.spot"))))
-    rows = with_starts(docs, found.where((kind_of(F.col("spot")) == LINE) | elsewhere).union(copies))
+    lines = later_occurrences(line_windows(docs)).select("doc_id", "spot")
+    words = word_repeats(word_windows(docs, copies))
+    rows = with_starts(docs, lines.union(words).union(copies.select("doc_id", "spot")))
 
     pieces = F.when(F.col("copy") | (F.size("word_starts") > 0), F.split("row.text", r"(?<=\s)(?=\S)"))
     rows = rows.withColumns({"lines": F.split("row.text", "\n"), "pieces": pieces})
