@@ -1,7 +1,10 @@
 """Surrogates, preferences, secrets, URLs and vectors on made-up rows."""
 
 import hashlib
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 
@@ -100,6 +103,24 @@ def test_preferences_render_the_common_prefix_once(spark):
     assert [tuple(t) for t in preferences.conversations(rows).first().turns] == [("a", ""), ("b", "y")]
 
 
+def test_preferences_match_brute_force(spark):
+    rng = random.Random(5)
+    # Made-up chat turns; few different ones, so that prefixes of all lengths are shared.
+    talk = lambda: [(rng.choice(["user", "assistant"]), rng.choice(["", "ä", "so"])) for _ in range(rng.randrange(5))]
+    pairs = [(i, talk(), talk()) for i in range(300)] + [(300, [("user", "long " * 100_000)], [])]
+    schema = "pair_id int, chosen array<struct<role:string,text:string>>, rejected array<struct<role:string,text:string>>"
+    made = preferences.format_preferences(spark.createDataFrame(pairs, schema))
+    show = lambda turns: "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in turns)
+    for row, (_, *sides) in zip(made.orderBy("pair_id").collect(), pairs):
+        same = max(n for n in range(len(sides[0]) + 1) if sides[0][:n] == sides[1][:n])
+        assert row.prompt == show(sides[0][:same])
+        for turns, text, spans in zip(sides, (row.chosen, row.rejected), (row.chosen_spans, row.rejected_spans)):
+            assert text == show(turns[same:])
+            replies = [reply + "<|end|>\n" for role, reply in turns[same:] if role == "assistant"]
+            assert [text[s.start : s.end] for s in spans] == replies
+    assert preferences.format_preferences(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_secret_model_on_held_out_findings(spark):
     rng = random.Random(1)
     rows = []
@@ -112,17 +133,56 @@ def test_secret_model_on_held_out_findings(spark):
     found = secrets.findings(texts)
     assert found.count() == 800
     truth = "CAST(length(candidate) = 40 AND doc_id % 4 IN (0, 3) AS double)"
-    model = secrets.fit_secret_model(found.where("doc_id < 300").selectExpr("*", f"{truth} AS label"))
+    model = secrets.fit_secret_model(found.where("doc_id < 300").selectExpr("*", f"{truth} AS label"), texts)
     judged = secrets.scan_for_secrets(texts.where("doc_id >= 300"), model).selectExpr("secret", f"{truth} = 1 AS true_secret")
     assert judged.where("secret <> true_secret").count() <= 4
 
 
+def test_findings_match_brute_force(spark):
+    rng = random.Random(3)
+    # Made-up words and keys, marks around them included.
+    words = ["is", "Token", "(key)", "=", '"', "a" * 16, "b-_/+=" * 3, '"' + "C9" * 9 + '";', "ä" * 20, "x" * 20 + "," + "y" * 20]
+    rows = [(i, None if i % 3 else "p/q", " ".join(rng.choices(words, k=rng.randrange(12)))) for i in range(60)]
+    rows += [(60, "long", "word " * 50_000 + "k" * 16), rows[5], (None, None, "z" * 17)]
+    bare = lambda w: re.sub(r"(?<=\w)\W+\Z|\A\W+(?=\w)", "", w.lower(), flags=re.ASCII)
+    expected = [
+        (i, path or "", at, key, [*map(bare, split[max(at - 3, 0) : at])], [*map(bare, split[at + 1 : at + 3])])
+        for i, path, text in rows
+        for split in [text.split(" ")]
+        for at, word in enumerate(split)
+        for key in re.findall(r"[A-Za-z0-9+/_=-]{16,}", word)
+    ]
+    found = secrets.findings(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert Counter(map(str, map(tuple, found.collect()))) == Counter(map(str, expected))
+
+
+def test_language_counts_all_words(spark):
+    texts = [("The cat, the dog",), ("the " + "q" * 16,), (None,), ("",)] + [("ab ab",)] * 50
+    language = secrets.learn_language(spark.createDataFrame(texts, "text string"))
+    assert language.dictionary == ["cat", "dog", "the"]
+    size = len(secrets.CHARACTERS) + 1
+    a, b = (secrets.CHARACTERS.index(c) + 1 for c in "ab")
+    # "a" is followed by "b" a hundred times and by "t" once.
+    assert math.isclose(language.transitions[a * size + b], math.log(101 / (101 + size)))
+    empty = secrets.learn_language(spark.createDataFrame([], "text string"))
+    assert empty.dictionary == [] and len(set(empty.transitions)) == 1
+
+
+def test_repeated_labelled_rows_count_once(spark):
+    # Made-up findings; one of them makes up most of the rows.
+    rows = [(1, "commit " + 20 * "a")] * 300 + [(i, "token " + 20 * "b") for i in range(2, 52)]
+    found = secrets.findings(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'' AS path"))
+    labelled = found.selectExpr("*", "CAST(doc_id = 1 AS double) AS label")
+    assert secrets.sampled(labelled, 1000).count() == 51
+    assert secrets.sampled(labelled, 20).count() <= 20
+
+
 def test_secret_scan_without_labels_of_both_kinds(spark):
     rows = [(1, None, "commit " + 40 * "a"), (2, "x", None)]  # a made-up revision
     texts = spark.createDataFrame(rows, "doc_id long, path string, text string")
     found = secrets.findings(texts)
     for labelled in (found.selectExpr("*", "0D AS label"), found.selectExpr("*", "CAST(NULL AS double) AS label")):
-        model = secrets.fit_secret_model(labelled)
+        model = secrets.fit_secret_model(labelled, texts)
         assert [tuple(r) for r in secrets.scan_for_secrets(texts, model).collect()] == [(1, 1, 40 * "a", None, True)]
         assert secrets.scan_for_secrets(texts.limit(0), model).count() == 0
 
