@@ -17,6 +17,8 @@ from quarry.session import read_table, scratch_path
 BITS = 64
 SHINGLE = 3
 MAX_DISTANCE = 2
+#: A fingerprint is frequent if more than one in this many documents have it.
+FREQUENT_SHARE = 1000
 #: Index entries with more fingerprints than this are linked without comparing pairs.
 BUCKET_LIMIT = 4096
 
@@ -172,12 +174,15 @@ def near_duplicate_groups(
     path = scratch_path(spark, "fingerprints")
     fingerprints(docs, shingle).write.parquet(path)
     prints = spark.read.schema("doc_id long, print long").parquet(path)
-    nodes = prints.where("doc_id IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("node"))
-    groups = connected_components(near_links(nodes, max_distance, bucket_limit))
-    known = nodes.join(groups, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id")
+    sizes = prints.where("doc_id IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    groups = connected_components(near_links(sizes.select("print", "node"), max_distance, bucket_limit))
+    known = sizes.join(groups, "node", "left").select(
+        "print", F.coalesce("component", "node").alias("component_id"), "n"
     )
-    return prints.join(known, "print", "left").select(
+    # Fewer than a thousand can be frequent, so they are broadcast; their documents are not shuffled.
+    frequent = F.broadcast(known.where(F.col("n") * FREQUENT_SHARE > prints.count()).drop("n"))
+    others = prints.join(frequent, "print", "left_anti").join(known.drop("n"), "print", "left")
+    return prints.join(frequent, "print").union(others).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

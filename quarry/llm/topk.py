@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from quarry.session import read_table
+from quarry.session import read_table, scratch_path, spread
 
 #: Numbers of segments per vector, coarse to fine.
 LEVELS = (8, 32)
 BLOCK_ROWS = 1024
+#: Blocks of queries that one task compares with its candidates.
+QUERY_BLOCKS = 128
 SCALE = 256
 
 BLOCKS = "dimension int, ids binary, vectors binary"
@@ -50,6 +52,13 @@ def vector_blocks(vectors: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(pack, BLOCKS)
 
 
+def written_blocks(vectors: DataFrame) -> DataFrame:
+    """``vector_blocks``, packed once and kept in the shared folder."""
+    path = scratch_path(vectors.sparkSession, "vector-blocks")
+    vector_blocks(vectors).write.parquet(path)
+    return vectors.sparkSession.read.schema(BLOCKS).parquet(path)
+
+
 def outline(matrix: np.ndarray, segments: int) -> np.ndarray:
     """Per segment the scaled mean and the deviation from it.
 
@@ -120,8 +129,11 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataF
     A query never finds its own vec_id; ties go to the smaller vec_id. Rows
     with a null id, a null vector or a component that is null or not finite
     take no part; vectors of another length than the query's are not compared
-    with it; repeated ids count once. Queries meet candidates block by block,
-    and each task returns at most k rows per query.
+    with it; repeated ids count once. Both tables are read once and written as
+    blocks. Queries meet candidates block by block, and each task returns at
+    most k rows per query. Candidate blocks are read again only for every
+    128 blocks of queries, or once if Spark finds the queries small enough to
+    broadcast.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +153,9 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataF
             columns = [pa.array(block.ids[row]), pa.array(vec_id), pa.array(score)]
             yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
-    asked = vector_blocks(queries)
-    blocks = vector_blocks(vectors).toDF("size", "other_ids", "others")
+    asked = written_blocks(queries)
+    asked = asked.coalesce(max(1, asked.count() // QUERY_BLOCKS))
+    blocks = spread(written_blocks(vectors)).toDF("size", "other_ids", "others")
     found = asked.crossJoin(blocks).mapInArrow(search, FOUND).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

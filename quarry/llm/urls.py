@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: Bits set per URL in its 64-bit block, and URLs per block on average.
 BITS_PER_URL = 6
 URLS_PER_BLOCK = 4
+#: A filter of up to so many blocks, 16 bytes each, is broadcast.
+BROADCAST_BLOCKS = 4_000_000
 
 
 class Rule(NamedTuple):
@@ -59,22 +61,24 @@ def url_bits(key: Column) -> Column:
     return bits
 
 
-def listed_keys(keys: DataFrame, listed: DataFrame) -> DataFrame:
-    """Rows of ``keys`` (key and any others) whose key is in ``listed`` (key, distinct).
+def with_possible_hits(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """``keys`` (key and any others) with ``possible``, false for keys that are surely not ``listed`` (key, distinct).
 
-    A blocked Bloom filter, one 64-bit block per few URLs, passes all listed
-    keys and a few more; only those reach the exact join.
+    The filter is a blocked Bloom filter, one 64-bit block per few URLs. It is
+    broadcast while it has at most ``BROADCAST_BLOCKS`` blocks; a longer list
+    is reached by a shuffle. A null key is never possible.
     """
     blocks = max(1, listed.count() // URLS_PER_BLOCK)
     block = F.pmod(F.xxhash64("key"), F.lit(blocks))
     bloom = listed.groupBy(block.alias("block")).agg(F.bit_or(url_bits(F.col("key"))).alias("set"))
-    possible = (
-        keys.withColumns({"block": block, "bits": url_bits(F.col("key"))})
-        .join(bloom, "block")
-        .where(F.col("set").bitwiseAND(F.col("bits")) == F.col("bits"))
-        .drop("block", "bits", "set")
-    )
-    return possible.join(listed, "key", "left_semi")
+    if blocks <= BROADCAST_BLOCKS:
+        bloom = F.broadcast(bloom)
+    # Rows without key go anywhere, so that they don't meet in one task.
+    anywhere = F.pmod(F.xxhash64(*keys.columns), F.lit(blocks))
+    bits = url_bits(F.col("key"))
+    possible = F.col("key").isNotNull() & (F.col("set").bitwiseAND(bits) == bits)
+    joined = keys.withColumn("block", F.when(F.col("key").isNull(), anywhere).otherwise(block)).join(bloom, "block", "left")
+    return joined.withColumn("possible", F.coalesce(possible, F.lit(False))).drop("block", "set")
 
 
 def judge_urls(pages: DataFrame, blocked: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -96,10 +100,11 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: tuple[Rule, ...] = R
     ruled = parts.withColumns({"rule": F.lit(rule), "verdict": F.lit(verdict)})
 
     listed = blocked.select(canonical_url(F.col("url")).alias("key")).where("key IS NOT NULL").distinct()
-    open_urls = ruled.where("rule IS NULL").select(canonical_url(F.col("url")).alias("key")).where("key IS NOT NULL")
-    hits = listed_keys(open_urls.distinct(), listed).select("key", F.lit("block").alias("found"))
     key = F.when(F.col("rule").isNull(), canonical_url(F.col("url")))
-    judged = ruled.withColumn("key", key).join(hits, "key", "left")
-    return judged.select(
+    tested = with_possible_hits(ruled.withColumn("key", key), listed)
+    # Only possible hits are shuffled to the exact list; all others are done.
+    hits = tested.where("possible").join(listed.withColumn("found", F.lit("block")), "key", "left")
+    passed = tested.where("NOT possible").withColumn("found", F.lit(None).cast("string"))
+    return hits.unionByName(passed).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "found", F.lit("allow")).alias("verdict")
     )

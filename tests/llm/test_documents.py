@@ -147,7 +147,8 @@ def test_repeated_words_go_wherever_they_start(spark):
 
 
 @pytest.mark.parametrize("bucket_limit", [4096, 1])
-def test_near_duplicates_match_all_pairs(spark, bucket_limit):
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, bucket_limit):
+    monkeypatch.setattr(simhash, "FREQUENT_SHARE", 20)  # so that there are frequent fingerprints and others
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     base = rng.choices(words, k=300)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from quarry.llm import preferences, secrets, surrogates, topk, urls
 
@@ -203,10 +204,50 @@ def test_url_rules_and_list(spark):
     assert urls.judge_urls(table, blocked.limit(0)).where("verdict = 'block'").count() == 3
 
 
-def test_bloom_filter_passes_every_listed_key(spark):
-    keys = spark.range(5000).selectExpr("concat('u', id) AS key")
-    listed = keys.where("hash(key) % 3 = 0")
-    assert sorted(urls.listed_keys(keys, listed).collect()) == sorted(listed.collect())
+@pytest.mark.parametrize("broadcast_blocks", [0, urls.BROADCAST_BLOCKS])
+def test_bloom_filter_passes_every_listed_key(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(urls, "BROADCAST_BLOCKS", broadcast_blocks)
+    keys = spark.range(5000).selectExpr("IF(id = 0, NULL, concat('u', id)) AS key", "id")
+    listed = keys.where("id > 0 AND hash(key) % 3 = 0").select("key")
+    tested = urls.with_possible_hits(keys, listed)
+    assert tested.count() == 5000
+    possible = tested.where("possible")
+    assert listed.join(possible, "key", "left_anti").count() == 0
+    assert possible.count() < 1.2 * listed.count()
+
+
+def test_url_verdicts_match_brute_force(spark):
+    rng = random.Random(4)
+    hosts = ["example.org", "a.EXAMPLE.org", "notexample.org", "shop.com", "www.shop.com", "x.net", "www.x.net", "", "com"]
+    tails = ["", "/", "/es/", "/es", "/en/12", "/de/a", "/fr/", "/p", "/p/", "?b=1", "/p?utm_id=2", "/p?b=1&utm_id=2#x", "#x"]
+    address = lambda: rng.choice(["http://", "https://", ""]) + rng.choice(hosts) + rng.choice(tails)
+    pages = [(i, None if i % 50 == 0 else address()) for i in range(1500)]
+    blocked = [address() for _ in range(40)]
+
+    def parts(url):
+        rest = url.split("://", 1)[1] if url and "://" in url else ""
+        host = re.split("[/?#]", rest)[0]
+        return host.lower(), re.split("[?#]", rest[len(host) :])[0]
+
+    def page(url):
+        if not url or "://" not in url:
+            return None
+        host, path = parts(url)
+        query = url.split("#")[0].partition("?")[2]
+        kept = "&".join(p for p in query.split("&") if not p.startswith("utm_"))
+        return host.removeprefix("www.") + path.rstrip("/"), kept
+
+    def verdict(url):
+        host, path = parts(url)
+        fits = [r for r in urls.RULES if ("." + host).endswith("." + r.host) and path.startswith(r.path)]
+        if fits:
+            return max(fits, key=lambda r: len(r.host + r.path)).verdict
+        return "block" if page(url) and page(url) in {page(b) for b in blocked} else "allow"
+
+    table = spark.createDataFrame(pages, "page_id long, url string")
+    judged = urls.judge_urls(table, spark.createDataFrame([(b,) for b in blocked], "url string")).collect()
+    assert sorted((r.page_id, r.host, r.path, r.verdict) for r in judged) == [(i, *parts(u), verdict(u)) for i, u in pages]
+    assert urls.judge_urls(table.limit(0), table.select("url")).count() == 0
 
 
 def test_nearest_vectors_match_all_scores(spark):
