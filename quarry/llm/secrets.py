@@ -82,7 +82,8 @@ def learn_language(texts: DataFrame) -> Language:
     equally likely and the dictionary is empty.
     """
     runs = texts.select(F.explode(F.split("text", r"\s+")).alias("run")).where(F.length("run") <= LONGEST_WORD)
-    runs = runs.groupBy("run").count().where(~F.col("run").rlike(KEY))
+    # Spark tests runs before it counts them; most are too short to need the pattern.
+    runs = runs.groupBy("run").count().where((F.length("run") < 16) | ~F.col("run").rlike(KEY))
     words = runs.select(plain(F.array("run"))[0].alias("word"), "count").groupBy("word").agg(F.sum("count").alias("n"))
     words = checkpointed(words.where("word <> ''"))
     total = words.agg(F.sum("n")).first()[0] or 0
