@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from quarry import session
 from quarry.plans.connections import (
     FLOAT_COLUMNS,
     INT_COLUMNS,
@@ -39,3 +40,11 @@ def test_features_refuse_the_label(spark):
     df = spark.createDataFrame([(1.0, "normal.")], "x double, is_anomaly string")
     with pytest.raises(ValueError):
         assemble_features(df, ["x", "is_anomaly"])
+
+
+def test_partitions_of_a_forest_do_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(session, "FIT_ROWS", 100)
+    for n in (1000, 3000):
+        parts = session.spread_for_forest(spark.range(n).coalesce(2)).rdd.glom().map(len).collect()
+        assert sum(parts) == n and max(parts) <= 110
+    assert session.spread_for_forest(spark.range(0)).count() == 0
