@@ -106,3 +106,17 @@ def test_counts_before_any_batch_are_empty(spark):
     out = scratch_path(spark, "t-no-counts")
     empty = read_latest_counts(spark, out)
     assert empty.count() == 0 and empty.columns == ["host", "log_type", "day", "n_lines", "n_bytes"]
+
+
+def test_many_log_folders_are_listed_by_few_tasks(spark, tmp_path):
+    from quarry.streaming.logs import stream_text_logs
+
+    for i in range(100):
+        (tmp_path / f"file={i}").mkdir()
+        (tmp_path / f"file={i}" / "access.log").write_text("a made-up line\n")
+    spark.sparkContext.setJobGroup("listing", "list log folders")
+    stream_text_logs(spark, f"{tmp_path}/file=*")
+    spark.sparkContext.setJobGroup("other", "other tests")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 64
