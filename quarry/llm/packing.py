@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quarry.llm.tokens import default_tokenizer, text_groups, word_encoder
+from quarry.llm.tokens import GROUP_BYTES, default_tokenizer, text_groups, word_encoder
 from quarry.session import read_table, scratch_path
 
 SEQUENCE_LENGTH = 4096
@@ -32,7 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
         part, seen = TaskContext.get().partitionId(), Counter()
         end = np.uint32(END_OF_DOCUMENT).astype("<u4").tobytes()
         names = [field.split()[0] for field in PIECES.split(", ")]
-        for doc_ids, texts in text_groups(batches):
+        # Larger groups share more words, and little is kept of each text.
+        for doc_ids, texts in text_groups(batches, 4 * GROUP_BYTES):
             rows = []
             for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts)):
                 ids += end

@@ -11,6 +11,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.session import read_table
@@ -118,12 +119,14 @@ class WordEncoder:
         self.words.update(zip(words, map(bytes.__add__, map(look_up, heads), map(look_up, tails))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of every text."""
+        """The ids of every text. Each distinct word of the texts is looked up once."""
         self.words, self.parts = newer_half(self.words), newer_half(self.parts)
-        rows = [text.split() for text in texts]
-        self.learn(set().union(*rows).difference(self.words))
-        look_up = self.words.__getitem__
-        return [b"".join(map(look_up, words)) for words in rows]
+        rows = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = rows.values.dictionary_encode()
+        distinct = words.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self.learn(set(distinct).difference(self.words))
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(rows.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @functools.lru_cache(maxsize=1)
@@ -202,7 +205,7 @@ def chunk_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(word_encoder(path))
 
 
-def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+def text_groups(batches: Iterator[pa.RecordBatch], limit: int = GROUP_BYTES) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Small groups of (first column, texts in UTF-8) of two-column batches; a null text is empty."""
     for batch in batches:
         start = size = 0
@@ -210,7 +213,7 @@ def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, l
         for text in batch.column(1).cast(pa.large_binary()):
             texts.append(text.as_py() or b"")
             size += len(texts[-1])
-            if size >= GROUP_BYTES:
+            if size >= limit:
                 yield batch.column(0).slice(start, len(texts)), texts
                 start, size, texts = start + len(texts), 0, []
         if texts:

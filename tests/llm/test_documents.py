@@ -206,6 +206,22 @@ def test_token_round_trip_is_that_of_the_library(docs, spark):
     assert tokens.token_round_trip(empty(spark), tokens.default_tokenizer()).count() == 0
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, key):
+            self.looked_up += 1
+            return super().__getitem__(key)
+
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    encoder.words = Counted(encoder.words)
+    texts = ["odd\x0bwhite\x0c space\r\n again\t again " * 50, "", " \t", "odd"]
+    expected = [np.array(library_ids(text)[0], "<u4").tobytes() for text in texts]
+    assert encoder.encode([text.encode() for text in texts]) == expected
+    assert encoder.words.looked_up <= 5  # four words and the empty one
+
+
 def test_packing_is_gapless_and_complete(docs, spark):
     size = 512
     texts = dict(enumerate(made_up_texts()))
