@@ -10,14 +10,13 @@ rows) costs no more than any other group.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, IDF, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions.access_log import MONTHS
 from quarry.functions.text import date_parts, tweet_tokens, with_ngrams
-from quarry.operators.indexing import category_index_table, for_new_rows, key_in_train
+from quarry.operators.forest import NODES, fit_forest, positive_shares
+from quarry.operators.indexing import category_index_table, key_in_train
 from quarry.operators.lexicon import lexicon_scores, load_lexicon
 from quarry.operators.metrics import binary_metrics
 from quarry.session import checkpointed, read_table, scratch_path, spread
@@ -27,6 +26,9 @@ from quarry.sources.tables import replace_table_as, write_table
 TWEET_COLUMNS = ["polarity", "id", "date", "query", "user", "text"]
 NUM_BUCKETS = 5000
 MIN_DOC_FREQ = 50
+TIME_COLUMNS = ["hour", "month", "dayofweek"]
+#: Time parts, word buckets and both lexicon scores.
+N_FEATURES = len(TIME_COLUMNS) + NUM_BUCKETS + 2
 
 
 def polarity_label(df: DataFrame, col: str = "polarity") -> DataFrame:
@@ -231,6 +233,12 @@ def hashed_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_prediction(rows: DataFrame, forest: DataFrame) -> DataFrame:
+    """``rows`` with ``p_pos``, the probability of ``Pos``, and ``prediction`` instead of ``features``."""
+    scored = positive_shares(rows, "features", N_FEATURES, forest, "p_pos")
+    return scored.withColumn("prediction", F.when(F.col("p_pos") > 0.5, "Pos").otherwise("Neg"))
+
+
 def classify_tweets(
     features: DataFrame,
     trees: int = 1000,
@@ -252,37 +260,32 @@ def classify_tweets(
     train = checkpointed(split.where("in_train").drop("in_train"))
     test = split.where(~F.col("in_train")).drop("in_train")
 
-    time_cols = ["hour", "month", "dayofweek"]
     stages = [
         StringIndexer(
-            inputCols=time_cols,
-            outputCols=[f"{c}_idx" for c in time_cols],
+            inputCols=TIME_COLUMNS,
+            outputCols=[f"{c}_idx" for c in TIME_COLUMNS],
             handleInvalid="keep",
             stringOrderType="frequencyDesc",
         ),
-        StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="frequencyDesc"),
         # As plain numbers, so that more values than bins are no error.
         SQLTransformer(
-            statement="SELECT *, " + ", ".join(f"{c}_idx + 0 AS {c}_no" for c in time_cols) + " FROM __THIS__"
+            statement="SELECT *, " + ", ".join(f"{c}_idx + 0 AS {c}_no" for c in TIME_COLUMNS) + " FROM __THIS__"
         ),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq),
         VectorAssembler(
-            inputCols=[f"{c}_no" for c in time_cols] + ["tfidf", "pscore", "nscore"],
+            inputCols=[f"{c}_no" for c in TIME_COLUMNS] + ["tfidf", "pscore", "nscore"],
             outputCol="features",
         ),
-        RandomForestClassifier(
-            featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed,
-            cacheNodeIds=True,
-        ),
     ]
     model = Pipeline(stages=stages).fit(train)
+    labelled = model.transform(train).withColumn("is_pos", F.col("sentiment") == "Pos")
+    forest = fit_forest(labelled, "features", "is_pos", N_FEATURES, trees, depth, bins, seed)
     if model_path:
-        model.write().overwrite().save(model_path)
-    labels = model.stages[1].labels
-    scored = model.transform(test)
-    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
-    metrics = binary_metrics(named, "sentiment", "predicted", "Pos")
+        model.write().overwrite().save(f"{model_path}/features")
+        forest.write.mode("overwrite").parquet(f"{model_path}/forest")
+    named = with_prediction(model.transform(test).select("sentiment", "features"), forest)
+    metrics = binary_metrics(named, "sentiment", "prediction", "Pos")
     n_train = train.count()
     return metrics.select(
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -305,10 +308,10 @@ def score_tweets(tweets: DataFrame, lexicon: DataFrame, model_path: str) -> Data
 
     Every row is scored, neutral and unlabelled ones too; polarity is not read.
     """
-    model, labels = for_new_rows(PipelineModel.load(model_path), "label")
+    model = PipelineModel.load(f"{model_path}/features")
+    forest = tweets.sparkSession.read.schema(NODES).parquet(f"{model_path}/forest")
     scored = model.transform(model_inputs(spread(tweets.drop("polarity")), lexicon))
-    p_pos = vector_to_array("probability")[labels.index("Pos")] if "Pos" in labels else F.lit(0.0)
-    return scored.select("id", F.when(p_pos > 0.5, "Pos").otherwise("Neg").alias("prediction"), p_pos.alias("p_pos"))
+    return with_prediction(scored.select("id", "features"), forest).select("id", "prediction", "p_pos")
 
 
 def new_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
