@@ -11,6 +11,7 @@ from quarry.operators.charts import pretty_breaks
 from quarry.operators.indexing import for_new_rows
 from quarry.plans.review_model import classify_reviews
 from quarry.plans.staff import import_drop
+from quarry.plans.tweets import classify_tweets, score_tweets, tweet_features
 from quarry.session import scratch_path
 
 
@@ -91,3 +92,18 @@ def test_breaks_of_whole_and_equal_values():
     assert pretty_breaks(3, 47, 8) == [0, 10, 20, 30, 40, 50]
     assert pretty_breaks(0.1, 0.4, 4) == [0.1, 0.2, 0.3, 0.4]
     assert pretty_breaks(7, 7, 3) == [7, 8]
+
+
+def test_kept_tweet_model_labels_new_tweets(spark, tmp_path):
+    # Made-up tweets, a few of them without text, date or known hour.
+    date = "Mon Apr 06 22:19:45 PDT 2009"
+    rows = [(4 * (i % 2), str(i), date, "q", "u", f"{'sunny' if i % 2 else 'gloomy'} day number {i}") for i in range(400)]
+    schema = "polarity int, id string, date string, query string, user string, text string"
+    lexicon = spark.createDataFrame([("sunny", 2), ("gloomy", -2)], "word string, score int")
+    model = str(tmp_path / "tweets")
+    report = classify_tweets(tweet_features(spark.createDataFrame(rows, schema), lexicon), trees=400, min_doc_freq=2, model_path=model)
+    assert report.first().accuracy == 1
+    new = [(None, "a", None, "q", "u", None), (2, "b", date.replace("22:", "03:"), "q", "u", "sunny"), (4, "c", date, "q", "u", "gloomy"), (0, "c", date, "q", "u", "gloomy")]
+    found = score_tweets(spark.createDataFrame(new, schema), lexicon, model).orderBy("id").collect()
+    assert [r.id for r in found] == ["a", "b", "c", "c"] and all(0 <= r.p_pos <= 1 for r in found)
+    assert [r.prediction for r in found[1:]] == ["Pos", "Neg", "Neg"] and found[2] == found[3]
