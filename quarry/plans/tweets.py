@@ -19,7 +19,7 @@ from quarry.operators.forest import NODES, fit_forest, positive_shares
 from quarry.operators.indexing import category_index_table, key_in_train
 from quarry.operators.lexicon import lexicon_scores, load_lexicon
 from quarry.operators.metrics import binary_metrics
-from quarry.session import checkpointed, read_table, scratch_path, spread
+from quarry.session import checkpointed, dealt, read_table, scratch_path, spread
 from quarry.sources.files import read_delimited, read_quoted_csv
 from quarry.sources.tables import replace_table_as, write_table
 
@@ -45,6 +45,12 @@ def tweet_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return model_inputs(polarity_label(spread(tweets)), lexicon, "sentiment")
 
 
+def training_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``tweet_features`` for fitting a model, with as many tweets for every core."""
+    # A tweet is shorter than its features, so the tweets are dealt, not the features.
+    return model_inputs(polarity_label(dealt(tweets)), lexicon, "sentiment")
+
+
 def model_inputs(tweets: DataFrame, lexicon: DataFrame, *kept: str) -> DataFrame:
     """Time parts, words with pairs and lexicon scores of every tweet, with the columns ``kept``."""
     parts = date_parts("date")
@@ -252,12 +258,14 @@ def classify_tweets(
     ``features`` and report binary metrics on the held-out rows.
 
     The label never enters the feature vector. The training rows are
-    checkpointed before fitting so the many tree-building passes read a cut
-    lineage. Returns ``n_train, n_test, tp, fp, fn, tn, precision, recall,
+    checkpointed before fitting, with their words already hashed, so the many
+    passes read a cut lineage and never the words. Returns ``n_train, n_test, tp, fp, fn, tn, precision, recall,
     accuracy`` with ``Pos`` as the positive class.
     """
     split = features.withColumn("in_train", key_in_train("id", 0.7, seed))
-    train = checkpointed(split.where("in_train").drop("in_train"))
+    hashing = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS)
+    hashed = hashing.transform(split.where("in_train"))
+    train = checkpointed(hashed.select(*TIME_COLUMNS, "tf", "pscore", "nscore", "sentiment"))
     test = split.where(~F.col("in_train")).drop("in_train")
 
     stages = [
@@ -271,15 +279,15 @@ def classify_tweets(
         SQLTransformer(
             statement="SELECT *, " + ", ".join(f"{c}_idx + 0 AS {c}_no" for c in TIME_COLUMNS) + " FROM __THIS__"
         ),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq),
         VectorAssembler(
             inputCols=[f"{c}_no" for c in TIME_COLUMNS] + ["tfidf", "pscore", "nscore"],
             outputCol="features",
         ),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    labelled = model.transform(train).withColumn("is_pos", F.col("sentiment") == "Pos")
+    weighting = Pipeline(stages=stages).fit(train)
+    model = PipelineModel([hashing, *weighting.stages])
+    labelled = weighting.transform(train).withColumn("is_pos", F.col("sentiment") == "Pos")
     forest = fit_forest(labelled, "features", "is_pos", N_FEATURES, trees, depth, bins, seed)
     if model_path:
         model.write().overwrite().save(f"{model_path}/features")
@@ -298,7 +306,7 @@ def classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweet classifier at the full forest size, model kept in the shared folder."""
     tweets = tweets_to_orc_job(spark, data_dir)
     lexicon = lexicon_load_job(spark, data_dir)
-    feats = tweet_features(tweets, lexicon)
+    feats = training_features(tweets, lexicon)
     feats.createOrReplaceTempView("tweet_features")
     return classify_tweets(feats, model_path=scratch_path(spark, "tweet-forest"))
 
@@ -310,15 +318,15 @@ def score_tweets(tweets: DataFrame, lexicon: DataFrame, model_path: str) -> Data
     """
     model = PipelineModel.load(f"{model_path}/features")
     forest = tweets.sparkSession.read.schema(NODES).parquet(f"{model_path}/forest")
-    scored = model.transform(model_inputs(spread(tweets.drop("polarity")), lexicon))
+    scored = model.transform(model_inputs(dealt(tweets.drop("polarity")), lexicon))
     return with_prediction(scored.select("id", "features"), forest).select("id", "prediction", "p_pos")
 
 
 def new_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and keep the tweet model, then load it to label the newly arrived tweets."""
-    path = scratch_path(spark, "tweet-forest")
-    classify_tweets(features_of(spark, data_dir, view=None), model_path=path)
-    return score_tweets(read_table(spark, data_dir, "tweet_new_rows"), _lexicon(spark, data_dir), path)
+    path, lexicon = scratch_path(spark, "tweet-forest"), _lexicon(spark, data_dir)
+    classify_tweets(training_features(_tweets(spark, data_dir), lexicon), model_path=path)
+    return score_tweets(read_table(spark, data_dir, "tweet_new_rows"), lexicon, path)
 
 
 def hashtag_trends(tweets: DataFrame) -> DataFrame:
@@ -403,7 +411,7 @@ def classify_tweet_files(
     lexicon, quarantine = load_lexicon(words.withColumn("score", F.col("score").try_cast("int")))
     lexicon = spark.table(write_table(lexicon, "sentiment_lexicon", fmt="parquet"))
     write_table(quarantine, "sentiment_lexicon_quarantine", fmt="parquet")
-    feats = tweet_features(tweets, lexicon)
+    feats = training_features(tweets, lexicon)
     feats.createOrReplaceTempView("tweet_features")
     return classify_tweets(feats, model_path=model_path)
 

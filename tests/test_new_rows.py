@@ -5,13 +5,14 @@ import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from quarry.functions.access_log import with_request
 from quarry.operators.charts import pretty_breaks
 from quarry.operators.indexing import for_new_rows
 from quarry.plans.review_model import classify_reviews
 from quarry.plans.staff import import_drop
-from quarry.plans.tweets import classify_tweets, score_tweets, tweet_features
+from quarry.plans.tweets import classify_tweets, score_tweets, training_features, tweet_features
 from quarry.session import scratch_path
 
 
@@ -107,3 +108,30 @@ def test_kept_tweet_model_labels_new_tweets(spark, tmp_path):
     found = score_tweets(spark.createDataFrame(new, schema), lexicon, model).orderBy("id").collect()
     assert [r.id for r in found] == ["a", "b", "c", "c"] and all(0 <= r.p_pos <= 1 for r in found)
     assert [r.prediction for r in found[1:]] == ["Pos", "Neg", "Neg"] and found[2] == found[3]
+
+
+def test_tweets_of_one_row_group_reach_every_core(spark, tmp_path):
+    # Made-up tweets in a file of many splits, only one of which has rows.
+    date = "Mon Apr 06 22:19:45 PDT 2009"
+    text = F.concat(F.when(F.col("id") % 2 == 1, "sunny").otherwise("gloomy"), F.lit(" day "), F.md5(F.col("id").cast("string")))
+    rows = spark.range(2_000).select(
+        (F.col("id") % 2 * 4).cast("int").alias("polarity"), F.col("id").cast("string").alias("id"),
+        F.lit(date).alias("date"), F.lit("q").alias("query"), F.lit("u").alias("user"), text.alias("text"),
+    )
+    rows.coalesce(1).write.parquet(str(tmp_path / "tweets"))
+    lexicon = spark.createDataFrame([("sunny", 2), ("gloomy", -2)], "word string, score int")
+    cores = spark.sparkContext.defaultParallelism
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        tweets = spark.read.parquet(str(tmp_path / "tweets"))
+        assert tweets.rdd.getNumPartitions() > cores
+        assert sorted(tweets.rdd.glom().map(len).collect())[-2:] == [0, 2_000]
+        model = str(tmp_path / "model")
+        features = training_features(tweets, lexicon)
+        classify_tweets(features, trees=3, min_doc_freq=2, model_path=model)
+        for found in (features, score_tweets(tweets, lexicon, model)):
+            parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert len(parts) == cores and sum(parts) == 2_000 and max(parts) < 1.1 * 2_000 / cores
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
