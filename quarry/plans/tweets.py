@@ -264,8 +264,7 @@ def classify_tweets(
     """
     split = features.withColumn("in_train", key_in_train("id", 0.7, seed))
     hashing = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS)
-    hashed = hashing.transform(split.where("in_train"))
-    train = checkpointed(hashed.select(*TIME_COLUMNS, "tf", "pscore", "nscore", "sentiment"))
+    train = checkpointed(hashing.transform(split.where("in_train")).drop("in_train", "words"))
     test = split.where(~F.col("in_train")).drop("in_train")
 
     stages = [
